@@ -10,6 +10,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from replylake import fs
 from replylake.functions.payload import message_day, payload_text
 from replylake.functions.schema import ENVELOPE_SCHEMA
 
@@ -52,6 +53,15 @@ def read_envelope_files(spark: SparkSession, path: str, streaming: bool = False,
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return stream_files(spark, reader, path)
+
+
+def stream_files(spark: SparkSession, reader, path: str) -> DataFrame:
+    """Start a Parquet file stream on a folder, or on a single file by watching its
+    folder for that file name only."""
+    if fs.is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
