@@ -32,11 +32,70 @@ def load_day(clock: Column | None = None) -> Column:
     return F.to_date(clock if clock is not None else F.current_timestamp())
 
 
-def parse(text: Column) -> Column:
-    """Parse a payload into the fixed RSVP struct (permissive: bad input gives NULLs)."""
+def parse_plain(text: Column) -> Column:
+    """``from_json`` into the fixed RSVP struct (permissive: bad input gives NULLs)."""
     return F.from_json(text, RSVP_SCHEMA)
 
 
+# JSON tokens: a string (possibly cut off before its closing quote), a structural
+# character, or a run of other characters (numbers, literals, junk).
+_STRING = r'"(?:[^"\\]|\\.)*"'
+TOKEN_PATTERN = _STRING + r'?|[{}\[\],:]|[^\s{}\[\],:"]+'
+# A root member whose value is complete: a closed string, a scalar running to the end,
+# or a nested value (balanced, since it ends at depth 1).
+COMPLETE_MEMBER = "^" + _STRING + ":(?:" + _STRING + r'|[^"{}\[\],:]+|[{\[].*)$'
+
+
+def close_cut_object(text: Column) -> Column:
+    """For an object that never closes, the text of its complete root members as a
+    closed object (members cut off are dropped; a number running to the end counts as
+    complete). NULL when the object closes. Runs as a fold over the text's tokens."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    init = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"), F.lit("").alias("pending"),
+                    F.lit(False).alias("closed"))
+
+    def state(depth, kept, pending, closed):
+        return F.struct(depth.alias("depth"), kept.alias("kept"), pending.alias("pending"), closed.alias("closed"))
+
+    def join(kept, member):
+        return F.when(kept == F.lit("{"), F.concat(kept, member)).otherwise(F.concat(kept, F.lit(","), member))
+
+    def step(acc, t):
+        d, kept, pending = acc["depth"], acc["kept"], acc["pending"]
+        opening, closing = t.isin("{", "["), t.isin("}", "]")
+        return (F.when(acc["closed"], acc)
+                .when(d == 0, state(F.lit(1), F.lit("{"), F.lit(""), t != F.lit("{")))
+                .when(opening, state(d + 1, kept, F.concat(pending, t), F.lit(False)))
+                .when(closing & (d == 1), state(F.lit(0), kept, pending, F.lit(True)))
+                .when(closing, state(d - 1, kept, F.concat(pending, t), F.lit(False)))
+                .when((t == F.lit(",")) & (d == 1), state(d, join(kept, pending), F.lit(""), F.lit(False)))
+                .otherwise(state(d, kept, F.concat(pending, t), F.lit(False))))
+
+    def finish(acc):
+        complete = (acc["depth"] == 1) & F.regexp_like(acc["pending"], F.lit(COMPLETE_MEMBER))
+        body = F.when(complete, join(acc["kept"], acc["pending"])).otherwise(acc["kept"])
+        return F.when(~acc["closed"], F.concat(body, F.lit("}")))
+
+    return F.aggregate(tokens, init, step, finish)
+
+
+def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed") -> DataFrame:
+    """Adds ``out``, the payload parsed into the fixed RSVP struct.
+
+    Text is read as UTF-8 (invalid sequences become U+FFFD). Keys match case-sensitively,
+    unknown keys are ignored, a repeated key keeps its last value and text after the
+    first complete object is ignored. An object cut off before it closes keeps the root
+    members that were complete. The plain parse runs once, in its own projection; only
+    objects that parse to all NULLs are re-read through :func:`close_cut_object`.
+    """
+    src = df.schema[value].dataType.simpleString()
+    text = utf8_text(F.col(value)) if src == "binary" else F.col(value)
+    staged = df.withColumn("__text", text).withColumn("__p1", parse_plain(F.col("__text")))
+    suspect = F.regexp_like(F.col("__text"), F.lit(r"^\s*\{")) & parsed_all_null(F.col("__p1"))
+    repaired = parse_plain(F.coalesce(close_cut_object(F.col("__text")), F.col("__text")))
+    return staged.withColumn(out, F.when(suspect, repaired).otherwise(F.col("__p1"))).drop("__text", "__p1")
+
+
 def leaf_columns(parsed: Column) -> list[Column]:
     """The 24 leaves of a parsed payload, unprefixed and in payload order."""
     cols = []
@@ -52,13 +111,11 @@ def flatten_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     before (those named ``partition``/``offset``) or after (everything else) the leaves.
 
     One row out per row in; empty, blank, NULL or unparseable payloads give all-NULL rows.
-    The payload is parsed once: the struct is computed in its own projection.
+    Parsing is done by :func:`with_parsed`.
     """
-    src = df.schema[value].dataType.simpleString()
-    text = utf8_text(F.col(value)) if src == "binary" else F.col(value)
     lead = [c for c in keep if c in ("partition", "offset")]
     tail = [c for c in keep if c not in lead]
-    parsed = df.select(*lead, parse(text).alias("__p"), *tail)
+    parsed = with_parsed(df.select(*lead, value, *tail), value, "__p")
     return parsed.select(*lead, *leaf_columns(F.col("__p")), *tail)
 
 

@@ -10,7 +10,7 @@ readers keep the last one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from replylake.functions.schema import LAYOUT, PARENTS, ROOT_KEYS
 
@@ -28,47 +28,60 @@ def _wrapped(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
 
 
+def _complete(w: Column) -> Column:
+    return (F.try_variant_get(w, "$[1]", "string") == F.lit(END_MARKER)) & F.try_variant_get(
+        w, "$[2]", "variant").isNull()
+
+
 def single_value(text: Column) -> Column:
     """The payload as one JSON variant, or NULL unless the text is exactly one value
     apart from surrounding white space."""
     w = _wrapped(text)
-    complete = (F.try_variant_get(w, "$[1]", "string") == F.lit(END_MARKER)) & F.try_variant_get(
-        w, "$[2]", "variant").isNull()
-    return F.when(complete, F.variant_get(w, "$[0]", "variant"))
+    return F.when(_complete(w), F.variant_get(w, "$[0]", "variant"))
+
+
+# Reading a variant as a struct succeeds exactly for JSON objects (any keys); the
+# probe field name only has to be a valid one. Cheaper than computing its schema.
+OBJECT_PROBE = "struct<__probe__: variant>"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _is_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$", OBJECT_PROBE).isNotNull()
 
 
-def rejection_reason(value: Column) -> Column:
-    """The first reason that applies to a binary or text payload, or NULL if it passes.
+def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
+    """Adds ``out``: the first reason that applies to a binary or text payload, or NULL
+    if it passes.
 
     null, invalid_utf8, blank, malformed, not_object, bad_shape (venue, member, event
     or group present and not null but not an object), no_known_fields (none of the nine
     root keys). Unknown, repeated or missing keys alone do not fail a payload.
+    The payload is parsed once, in its own projection, and the checks read the result.
     """
-    text = value.cast("string")
-    v = single_value(text)
-    is_object = _kind(v).startswith("OBJECT<") | (_kind(v) == F.lit("OBJECT<>"))
+    text = F.col(value).cast("string")
+    staged = df.withColumn("__w", _wrapped(text))
+    staged = staged.withColumn("__v", F.when(_complete(F.col("__w")), F.variant_get("__w", "$[0]", "variant")))
+    children = [F.variant_get("__v", f"$.{p}", "variant").alias(f"__k_{p}") for p in PARENTS]
+    staged = staged.select("*", _is_object(F.col("__v")).alias("__kind"), *children,
+                           F.json_object_keys(text).alias("__keys"))
     bad_parent = F.lit(False)
     for p in PARENTS:
-        child = F.variant_get(v, f"$.{p}", "variant")
-        kind = _kind(child)
-        bad_parent = bad_parent | (child.isNotNull() & (kind != F.lit("VOID")) & ~kind.startswith("OBJECT"))
+        k = F.col(f"__k_{p}")
+        bad_parent = bad_parent | (k.isNotNull() & ~F.is_variant_null(k) & ~_is_object(k))
     known = F.lit(False)
-    keys = F.json_object_keys(text)
-    for k in ROOT_KEYS:
-        known = known | F.array_contains(keys, k)
-    return (
-        F.when(value.isNull(), "null")
+    for key in ROOT_KEYS:
+        known = known | F.array_contains("__keys", key)
+    reason = (
+        F.when(F.col(value).isNull(), "null")
         .when(~F.is_valid_utf8(text), "invalid_utf8")
         .when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")), "blank")
-        .when(v.isNull(), "malformed")
-        .when(~is_object, "not_object")
+        .when(F.col("__v").isNull(), "malformed")
+        .when(~F.col("__kind"), "not_object")
         .when(bad_parent, "bad_shape")
         .when(~known, "no_known_fields")
     )
+    temp = ["__w", "__v", "__kind", "__keys"] + [f"__k_{p}" for p in PARENTS]
+    return staged.withColumn(out, reason).drop(*temp)
 
 
 def unknown_key_paths(text: Column) -> Column:

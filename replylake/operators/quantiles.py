@@ -14,6 +14,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from replylake.operators.partitioning import where_computed
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     fractions: Mapping[str, float | str]) -> DataFrame:
@@ -24,8 +26,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     partition numbering used for the offsets is computed once and survives task retries.
     """
     keys = list(keys)
-    hist = (df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
-            .groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    values = where_computed(df.select(*keys, F.col(value).alias("__v")), F.col("__v").isNotNull())
+    hist = values.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
     ranked = (hist.repartitionByRange(*keys, "__v")
               .withColumn("__pid", F.spark_partition_id())
               .checkpoint(eager=True))

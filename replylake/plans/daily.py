@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from replylake import fs
 from replylake.functions.payload import flatten_payloads
 from replylake.operators.aggregates import daily_summary, group_responses, venues_by_city, venues_by_country
+from replylake.operators.partitioning import spread_rows
 from replylake.plans.maintenance import compact_day
 from replylake.sources import lake
 from replylake.sources.topic import handover_offsets, to_raw
@@ -53,7 +54,7 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
 def backfill_processed(spark: SparkSession, raw_root: str, processed_root: str, replace: str = "days") -> None:
     """Parse the whole raw table into the processed table, carrying each row's day.
     Only the days present are replaced unless ``replace="all"``."""
-    out = flatten_payloads(lake.read_raw(spark, raw_root), "value", keep=("date",))
+    out = flatten_payloads(spread_rows(lake.read_raw(spark, raw_root)), "value", keep=("date",))
     if replace == "all":
         lake.write_whole(out, processed_root)
     else:
@@ -69,7 +70,7 @@ def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt
     if compact:
         compact_day(spark, raw_root, d, files=files)
     raw = lake.read_day(spark, raw_root, d, raw=True)
-    lake.write_days(flatten_payloads(raw, "value", keep=("date",)), processed_root)
+    lake.write_days(flatten_payloads(spread_rows(raw), "value", keep=("date",)), processed_root)
     return d
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from replylake.functions.validate import allow_duplicate_keys, rejection_reason
+from replylake.functions.validate import allow_duplicate_keys, with_rejection_reason
 from replylake.sources.topic import to_raw
 from replylake.streaming.sinks import batch_name, sink_id, start, write_batch
 
@@ -17,7 +17,7 @@ def start_quarantine(envelopes: DataFrame, raw_root: str, quarantine_root: str,
     spark = envelopes.sparkSession
     allow_duplicate_keys(spark)
     sid = sink_id(spark, checkpoint)
-    checked = envelopes.withColumn("reason", rejection_reason(F.col("value")))
+    checked = with_rejection_reason(envelopes)
     checked = checked.withColumn("load_date", F.to_date(clock if clock is not None else F.current_timestamp()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,7 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="replylake-tests",
-        **{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8",
+        **{"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8",
            "spark.default.parallelism": "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
