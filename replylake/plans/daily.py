@@ -62,7 +62,7 @@ def backfill_processed(spark: SparkSession, raw_root: str, processed_root: str,
 
 
 def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt.date | str | None = None,
-                as_of: dt.date | str | None = None, files: int | None = 1, compact: bool = True) -> str:
+                as_of: dt.date | str | None = None, files: int | None = None, compact: bool = True) -> str:
     """Daily job: compact the raw day, then parse it into ``processed/date=D``.
     The day defaults to the day before ``as_of`` (today). A missing day raises
     :class:`~replylake.sources.lake.DayNotFound` before anything is written."""
@@ -102,7 +102,7 @@ def backfill_aggregates(spark: SparkSession, processed_root: str, aggregates_roo
 
 
 def run_days(spark: SparkSession, raw_root: str, processed_root: str, aggregates_root: str,
-             first_day: str, last_day: str, files: int | None = 1) -> dict[str, str]:
+             first_day: str, last_day: str, files: int | None = None) -> dict[str, str]:
     """Process and aggregate each day of a range. Days are independent: a failing day
     is reported and the others still run. Returns the outcome per day."""
     outcome: dict[str, str] = {}

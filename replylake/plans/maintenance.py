@@ -29,10 +29,11 @@ def compaction_files(spark: SparkSession, raw_root: str, day: str, target_bytes:
     return max(1, math.ceil(size / target_bytes))
 
 
-def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: int | None = 1,
+def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: int | None = None,
                 today: dt.date | None = None, min_age_days: int = 1, fail_after: str | None = None) -> dict:
-    """Compact one raw day. ``files=None`` sizes the output by volume; ``files=1`` gives
-    one file per day. Days younger than ``min_age_days`` are refused, since a running
+    """Compact one raw day. By default the output is sized by volume (about
+    ``TARGET_FILE_BYTES`` per file, written by as many tasks); ``files=1`` gives one file
+    per day, as the original daily job did. Days younger than ``min_age_days`` are refused, since a running
     stream may still write them. ``fail_after`` ("stage", "ready", "trash") stops the
     run at that point, to exercise recovery.
 
@@ -49,7 +50,7 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     n = files if files else compaction_files(spark, raw_root, d)
     out = source.withColumn("batch", F.lit("compacted"))
     out = out.repartition(n)
-    run = lake.stage(out, raw_root)
+    run = lake.stage(out, raw_root, balance=False)
     if fail_after == "stage":
         raise RuntimeError("stopped after staging")
     staged = spark.read.schema(lake.RAW_READ_SCHEMA).parquet(f"{raw_root.rstrip('/')}/_staging/{run}")

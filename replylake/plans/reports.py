@@ -251,6 +251,16 @@ def venues_for_period(spark: SparkSession, state_root: str, first_day: str, last
     return merge_sketches(days, ["group_country"]).select("group_country", estimate().alias("venues_count"))
 
 
+def weekly_venues_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct venues per country per week (weeks start on Monday), merged
+    from the stored daily sketches rather than recounted from rows."""
+    state = f"{run_folder(spark, 'venue-sketches-weekly')}/state"
+    lake.write_days(profiles.venue_sketches(tables.processed(spark, tables_dir)), state)
+    days = spark.read.parquet(state).withColumn("week_start", F.date_trunc("week", "date").cast("date"))
+    merged = merge_sketches(days, ["week_start", "group_country"])
+    return merged.select("week_start", "group_country", estimate().alias("venues_count"))
+
+
 def approx_members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_members_per_group(tables.processed(spark, tables_dir))
 

@@ -74,16 +74,23 @@ def read_day(spark: SparkSession, root: str, day: dt.date | str, raw: bool = Fal
     return df
 
 
+def by_partition(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Group rows of the same partition into the same tasks before a partitioned write,
+    so each task writes few folders; adaptive execution splits large days over several
+    tasks and merges small ones (the ``rebalance`` hint)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_days(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Write rows partitioned by ``partition_by``, replacing only the partitions present
     in ``df`` (dynamic overwrite: output is staged and swapped in at commit)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(root))
 
 
 def write_whole(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Replace the whole table: days absent from ``df`` are removed."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(root))
 
 
@@ -102,10 +109,13 @@ def _trash(root: str, run: str) -> str:
 READY = "_READY"
 
 
-def stage(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date", "batch")) -> str:
-    """Write ``df`` to a new staging folder of the table; returns the run name."""
+def stage(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date", "batch"),
+          balance: bool = True) -> str:
+    """Write ``df`` to a new staging folder of the table; returns the run name.
+    ``balance=False`` keeps the input's partitioning (e.g. a chosen file count)."""
     run = uuid.uuid4().hex[:16]
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(_staging(root, run))
+    out = by_partition(df, partition_by[:1]) if balance else df
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(_staging(root, run))
     return run
 
 
