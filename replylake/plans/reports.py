@@ -302,7 +302,7 @@ def previous_day(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-06"
     return lake.read_day(spark, tables.path(tables_dir, "processed_rsvps"), lake.previous_day(dt.date.fromisoformat(as_of)))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- expected results as SQL
 # DuckDB statements that state what some of the reports above return, over the same
 # tables registered as views under their names, with the session time zone UTC.
 # Integer text is read with a digits-only pattern, as Spark's try_cast reads it.

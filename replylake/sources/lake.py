@@ -128,46 +128,56 @@ def staged_days(spark: SparkSession, root: str, run: str) -> list[str]:
     return [d.split("=", 1)[1] for d in fs.list_dirs(spark, _staging(root, run)) if d.startswith("date=")]
 
 
-def swap_days(spark: SparkSession, root: str, run: str) -> list[str]:
+DONE = "_DONE"
+
+
+def swap_days(spark: SparkSession, root: str, run: str, own: bool = True) -> list[str]:
     """Move each staged day folder of a ready run into the table, replacing the day
-    whole. For each day: old folder to trash, staged folder in, trash deleted. A crash
-    between steps is finished by :func:`recover`, so a day is never lost."""
+    whole. For each day: old folder to the run's trash, staged folder in. When the run
+    is this process's own (``own``), its trash and staging folders are then deleted;
+    a run finished by :func:`recover` is only marked done, and its folders are left
+    for the operator (see :func:`leftovers`). A crash between steps is finished by
+    :func:`recover`, so a day is never lost."""
     days = staged_days(spark, root, run)
     for d in days:
-        _swap_one(spark, root, run, d)
-    fs.delete(spark, _staging(root, run))
-    fs.delete(spark, _trash(root, run))
+        staged = f"{_staging(root, run)}/date={d}"
+        target = _day_dir(root, d)
+        if fs.exists(spark, staged):
+            if fs.exists(spark, target):
+                fs.rename(spark, target, f"{_trash(root, run)}/date={d}")
+            fs.rename(spark, staged, target)
+    if own:
+        fs.delete(spark, _trash(root, run))
+        fs.delete(spark, _staging(root, run))
+    else:
+        fs.write_text(spark, f"{_staging(root, run)}/{DONE}", run)
     return days
 
 
-def _swap_one(spark: SparkSession, root: str, run: str, d: str) -> None:
-    staged = f"{_staging(root, run)}/date={d}"
-    target = _day_dir(root, d)
-    trash = f"{_trash(root, run)}/date={d}"
-    if fs.exists(spark, staged):
-        if fs.exists(spark, target):
-            fs.rename(spark, target, trash)
-        fs.rename(spark, staged, target)
-    fs.delete(spark, trash)
-
-
 def recover(spark: SparkSession, root: str) -> list[str]:
-    """Finish or undo interrupted swaps of a table: ready runs are swapped in (a day
-    moved to trash is replaced by its staged copy), unready runs are deleted, and
-    leftover trash of completed swaps is removed. Returns the runs that were finished."""
+    """Finish or undo swaps that an earlier run left interrupted, by renames only:
+    a ready run's staged days are swapped in (a day already moved to trash is replaced
+    by its staged copy); for a run that never became ready, days moved to its trash are
+    put back. Nothing is deleted. Returns the runs that were finished."""
     finished = []
     for run in fs.list_dirs(spark, f"{root.rstrip('/')}/_staging"):
+        if fs.exists(spark, f"{_staging(root, run)}/{DONE}"):
+            continue
         if fs.exists(spark, f"{_staging(root, run)}/{READY}"):
-            swap_days(spark, root, run)
+            swap_days(spark, root, run, own=False)
             finished.append(run)
         else:
             for d in fs.list_dirs(spark, _trash(root, run)):
                 target = f"{root.rstrip('/')}/{d}"
                 if not fs.exists(spark, target):
                     fs.rename(spark, f"{_trash(root, run)}/{d}", target)
-            fs.delete(spark, _staging(root, run))
-            fs.delete(spark, _trash(root, run))
-    for run in fs.list_dirs(spark, f"{root.rstrip('/')}/_trash"):
-        if not fs.exists(spark, _staging(root, run)):
-            fs.delete(spark, _trash(root, run))
+            fs.write_text(spark, f"{_staging(root, run)}/{DONE}", run)
     return finished
+
+
+def leftovers(spark: SparkSession, root: str) -> list[str]:
+    """Work folders of interrupted runs (staging and replaced data), which readers
+    ignore and an operator may remove once the table has been checked."""
+    base = root.rstrip("/")
+    return ([f"{base}/_staging/{r}" for r in fs.list_dirs(spark, f"{base}/_staging")]
+            + [f"{base}/_trash/{r}" for r in fs.list_dirs(spark, f"{base}/_trash")])
