@@ -295,3 +295,21 @@ def test_weekly_venues_within_bounds(spark):
             exact[(week, r["group_country"])].add(r["venue_id"])
     got = {(r[0], r[1]): r[2] for r in reports.weekly_venues_by_country(spark, tables("sf0.01")).collect()}
     assert got.keys() == exact.keys() and all(within(got[k], len(v)) for k, v in exact.items())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rows_per_day_counts(spark, scale):
+    import re
+    per_day = defaultdict(lambda: [0, 0, 0, set()])
+    for v, d in raw(spark, tables(scale)).select(F.col("value").cast("binary"), "date").collect():
+        c = per_day[d]
+        c[0] += 1
+        if v is None:
+            c[1] += 1
+            continue
+        if re.fullmatch(rb"[ \t\r\n]*", bytes(v)):
+            c[2] += 1
+        c[3].add(bytes(v))
+    got = {r["date"]: (r["raw_rows"], r["null_values"], r["blank_values"], r["distinct_values"])
+           for r in reports.rows_per_day(spark, tables(scale)).collect()}
+    assert got == {d: (c[0], c[1], c[2], len(c[3])) for d, c in per_day.items()}
