@@ -21,15 +21,34 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def message_day(timestamp: Column) -> Column:
-    """Calendar day of a log time, in the session time zone (UTC by default)."""
-    return F.to_date(timestamp)
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
-def load_day(clock: Column | None = None) -> Column:
+def utc_day(timestamp: Column) -> Column:
+    """UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(timestamp: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(timestamp) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+
+
+def message_day(timestamp: Column, zone: str = "UTC") -> Column:
+    """Calendar day of a log time: in UTC by default, or in the session time zone
+    (``zone="session"``)."""
+    if zone == "UTC":
+        return utc_day(timestamp)
+    if zone == "session":
+        return F.to_date(timestamp)
+    raise ValueError("zone must be 'UTC' or 'session'")
+
+
+def load_day(clock: Column | None = None, zone: str = "UTC") -> Column:
     """Day on which a micro-batch is loaded. ``current_timestamp`` is fixed per batch
     and kept in the offset log, so a replayed batch files its rows under the same day."""
-    return F.to_date(clock if clock is not None else F.current_timestamp())
+    return message_day(clock if clock is not None else F.current_timestamp(), zone)
 
 
 def parse_plain(text: Column) -> Column:
@@ -43,7 +62,9 @@ _STRING = r'"(?:[^"\\]|\\.)*"'
 TOKEN_PATTERN = _STRING + r'?|[{}\[\],:]|[^\s{}\[\],:"]+'
 # A root member whose value is complete: a closed string, a scalar running to the end,
 # or a nested value (balanced, since it ends at depth 1).
-COMPLETE_MEMBER = "^" + _STRING + ":(?:" + _STRING + r'|[^"{}\[\],:]+|[{\[].*)$'
+# A JSON number or literal; a cut-off number such as "1." or "-" is not one.
+_SCALAR = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
+COMPLETE_MEMBER = "^" + _STRING + ":(?:" + _STRING + "|" + _SCALAR + r"|[{\[].*)$"
 
 
 def close_cut_object(text: Column) -> Column:

@@ -4,6 +4,7 @@ reply versions. Each takes the processed rows (24 text leaves plus ``date``)."""
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -287,7 +288,7 @@ def heavy_hitter_groups(df: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact grouped counts (partial aggregation); the total is one scalar."""
     rows = df.where(F.col("group_id").isNotNull() & F.col("response").isNotNull())
     total = rows.count()
-    threshold = math.ceil(share * total - 1e-9)
+    threshold = math.ceil(Fraction(str(share)) * total)
     return (rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("replies"))
             .where(F.col("replies") >= F.lit(threshold)))
 

@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from replylake import fs
-from replylake.functions.payload import message_day, payload_text
+from replylake.functions.payload import load_day, message_day, payload_text
 from replylake.functions.schema import ENVELOPE_SCHEMA
 
 
@@ -65,15 +65,17 @@ def stream_files(spark: SparkSession, reader, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def to_raw(envelopes: DataFrame, day_from: str = "load", clock: Column | None = None) -> DataFrame:
+def to_raw(envelopes: DataFrame, day_from: str = "load", clock: Column | None = None,
+           zone: str = "UTC") -> DataFrame:
     """Envelope to raw row: ``value`` as text byte for byte, ``message_date`` from the log
     time, and ``date``, the directory day: the load day (``day_from="load"``) or the
-    message day (``"message"``). Key, topic, partition, offset and time of day are dropped."""
-    msg_day = message_day(F.col("timestamp"))
+    message day (``"message"``). Days are UTC days unless ``zone="session"``. Key, topic,
+    partition, offset and time of day are dropped."""
+    msg_day = message_day(F.col("timestamp"), zone)
     if day_from == "message":
         day = msg_day
     elif day_from == "load":
-        day = F.to_date(clock if clock is not None else F.current_timestamp())
+        day = load_day(clock, zone)
     else:
         raise ValueError("day_from must be 'load' or 'message'")
     return envelopes.select(payload_text(F.col("value")).alias("value"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from replylake.sources.lake import read_raw
+from replylake.functions.payload import load_day
 from replylake.sources.topic import to_raw
 from replylake.streaming.sinks import batch_name, sink_id, start, write_batch
 
@@ -20,8 +20,7 @@ REOPENED = "_reopened"
 
 
 def archive_rows(envelopes: DataFrame, day_from: str = "load", clock: Column | None = None) -> DataFrame:
-    return to_raw(envelopes, day_from=day_from, clock=clock).withColumn(
-        "load_date", F.to_date(clock if clock is not None else F.current_timestamp()))
+    return to_raw(envelopes, day_from=day_from, clock=clock).withColumn("load_date", load_day(clock))
 
 
 def start_ingest(envelopes: DataFrame, raw_root: str, checkpoint: str, day_from: str = "load",

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from replylake.functions.payload import load_day
 from replylake.functions.validate import allow_duplicate_keys, with_rejection_reason
 from replylake.sources.topic import to_raw
 from replylake.streaming.sinks import batch_name, sink_id, start, write_batch
@@ -18,16 +19,16 @@ def start_quarantine(envelopes: DataFrame, raw_root: str, quarantine_root: str,
     allow_duplicate_keys(spark)
     sid = sink_id(spark, checkpoint)
     checked = with_rejection_reason(envelopes)
-    checked = checked.withColumn("load_date", F.to_date(clock if clock is not None else F.current_timestamp()))
+    checked = checked.withColumn("load_ts", clock if clock is not None else F.current_timestamp())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(sid, batch_id)
         batch = batch.persist()
         try:
             bad = batch.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "timestamp", "value", "reason", F.col("load_date").alias("date"))
+                "partition", "offset", "timestamp", "value", "reason", load_day(F.col("load_ts")).alias("date"))
             write_batch(bad, quarantine_root, name)
-            good = to_raw(batch.where(F.col("reason").isNull()), "load", F.col("load_date"))
+            good = to_raw(batch.where(F.col("reason").isNull()), "load", F.col("load_ts"))
             write_batch(good, raw_root, name)
         finally:
             batch.unpersist()

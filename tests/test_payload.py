@@ -110,3 +110,16 @@ def test_plain_parse_runs_in_its_own_projection(spark):
     plan = flatten_payloads(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 2
     assert "AS __p1" in plan and "CASE WHEN" in plan
+
+
+@pytest.mark.parametrize("text, expected", [
+    ('{"rsvp_id":9,"response":"yes","mtime":17', {"rsvp_id": "9", "response": "yes", "mtime": "17"}),
+    ('{"rsvp_id":9,"guests":tru', {"rsvp_id": "9", "guests": None}),
+    ('{"rsvp_id":9,"guests":1.', {"rsvp_id": "9", "guests": None}),
+    ('{"rsvp_id":9,"response":"ye', {"rsvp_id": "9", "response": None}),
+    ('{"rsvp_id":9,"venue":{"venue_id":1},"group":{"group_id":1', {"rsvp_id": "9", "venue_id": "1", "group_id": None}),
+    ('{"rsvp_id":9,"response":"yes"', {"rsvp_id": "9", "response": "yes"}),
+])
+def test_cut_off_rules(spark, text, expected):
+    got = _leaves(spark, text)
+    assert {k: got[k] for k in expected} == expected
