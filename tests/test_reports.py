@@ -313,3 +313,16 @@ def test_rows_per_day_counts(spark, scale):
     got = {r["date"]: (r["raw_rows"], r["null_values"], r["blank_values"], r["distinct_values"])
            for r in reports.rows_per_day(spark, tables(scale)).collect()}
     assert got == {d: (c[0], c[1], c[2], len(c[3])) for d, c in per_day.items()}
+
+
+@pytest.mark.parametrize("name", ["hourly_volume", "message_size_stats", "payload_sample", "schema_drift_report",
+                                  "raw_topic_reconciliation", "relay_delay"])
+def test_reports_do_not_depend_on_session_time_zone(spark, name):
+    folder = tables("odd")
+    utc = Counter(tuple(r) for r in getattr(reports, name)(spark, folder).collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = Counter(tuple(r) for r in getattr(reports, name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
