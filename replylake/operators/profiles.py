@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from replylake.functions import typed
 from replylake.functions.schema import LEAF_COLUMNS
 from replylake.operators.aggregates import count_if, normalized_response, venues_by
-from replylake.operators.latest import STATE_COLUMNS, latest_per_rsvp
+from replylake.operators.latest import latest_per_rsvp
 from replylake.operators.quantiles import exact_quantiles
 from replylake.operators.sketches import distinct_sketches, estimate
 from replylake.operators.topk import top_k

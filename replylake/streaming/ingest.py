@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from replylake.functions.payload import load_day
 from replylake.sources.topic import to_raw
-from replylake.streaming.sinks import batch_name, sink_id, start, write_batch
+from replylake.streaming.sinks import batch_name, read_output, sink_id, start, write_batch
 
 REOPENED = "_reopened"
 
@@ -43,7 +43,8 @@ def start_ingest(envelopes: DataFrame, raw_root: str, checkpoint: str, day_from:
 
 def reopened_days(spark: SparkSession, raw_root: str) -> DataFrame:
     """Past days that message-day ingest wrote into after they were loaded."""
-    return spark.read.parquet(f"{raw_root.rstrip('/')}/{REOPENED}").select("date").distinct()
+    reopened = read_output(spark, f"{raw_root.rstrip('/')}/{REOPENED}", "date DATE, load_date DATE")
+    return reopened.select("date").distinct()
 
 
 def archived_rows(spark: SparkSession, raw_root: str, batches_of: str | None = None) -> DataFrame:

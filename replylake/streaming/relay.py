@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from replylake.sources.topic import publish, publish_frame
 from replylake.streaming.sinks import batch_name, sink_id, start, write_batch

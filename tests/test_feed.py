@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from replylake.sources.feed import read_lines
 
 # Made-up relay files: payload lines, blank keep-alive lines and a cut-off line.

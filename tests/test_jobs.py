@@ -5,7 +5,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from replylake import fs
 from replylake.plans import daily, maintenance

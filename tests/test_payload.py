@@ -4,7 +4,6 @@ case per parsing rule."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from replylake.functions.payload import all_leaves_null, flatten_payloads
 from replylake.functions.schema import LEAF_COLUMNS
