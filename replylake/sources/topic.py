@@ -16,10 +16,13 @@ from replylake.functions.schema import ENVELOPE_SCHEMA
 
 
 def read_topic_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "latest",
-                      max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+                      **options: str) -> DataFrame:
     """Subscribe to a topic as a stream. ``starting`` is ``latest``, ``earliest`` or a
     JSON offset map such as :func:`starting_offsets_json` returns; it only applies when
-    the checkpoint is new, otherwise the stream resumes from its checkpoint."""
+    the checkpoint is new, otherwise the stream resumes from its checkpoint.
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits the offset
+    ranges of large topic partitions over more tasks."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
@@ -27,6 +30,8 @@ def read_topic_stream(spark: SparkSession, brokers: str, topic: str, starting: s
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
