@@ -46,3 +46,21 @@ def test_stream_lines_each_file_once(spark, workdir):
     out = spark.read.parquet(f"{workdir}/out")
     assert out.count() == 8
     assert as_set(out) == expected(FILES)
+
+
+def test_publish_frame_keeps_each_file_in_one_ordered_partition(spark):
+    from pyspark.sql import functions as F
+
+    from replylake.sources.topic import publish_frame
+
+    lines = [(f"f{i % 5}", n, f"line {n}") for i in range(5) for n in range(1, 200)]
+    df = spark.createDataFrame(lines, "file string, line_no bigint, value string").repartition(7)
+    frame = publish_frame(df, "rsvp_stream", partitions=3)
+    rows = frame.select("file", "line_no", "key", "partition", F.spark_partition_id().alias("task")).collect()
+    seen = {}
+    for r in rows:
+        assert r["key"] is None
+        task, last, part = seen.get(r["file"], (r["task"], 0, r["partition"]))
+        assert task == r["task"] and part == r["partition"] and r["line_no"] > last
+        seen[r["file"]] = (task, r["line_no"], part)
+    assert len(rows) == len(lines)
