@@ -33,7 +33,16 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
     and keeps the others; ``"all"`` replaces the whole table. Records before
     ``start_day`` (e.g. the partial oldest day of the log) are not written.
     Returns the handover offsets: where a stream should start to continue the backfill.
+    They are fixed before writing (one row per topic partition, so the table is small and
+    is broadcast), and only records below them are written, so records that reach the
+    topic while the backfill runs are left to the stream, not lost or doubled.
     """
+    found = handover_offsets(envelopes).collect()
+    offsets = spark.createDataFrame(found, "topic string, partition int, first_offset bigint, "
+                                           "next_offset bigint, records bigint")
+    bound = F.broadcast(offsets.select("topic", "partition", "next_offset"))
+    envelopes = (envelopes.join(bound, ["topic", "partition"])
+                 .where(F.col("offset") < F.col("next_offset")).drop("next_offset"))
     rows = to_raw(envelopes, day_from="message")
     if start_day:
         rows = rows.where(F.col("date") >= F.lit(start_day).cast("date"))
@@ -48,7 +57,7 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
         raise ValueError("replace must be 'days' or 'all'")
     lake.mark_ready(spark, raw_root, run)
     lake.swap_days(spark, raw_root, run)
-    return handover_offsets(envelopes)
+    return offsets
 
 
 def backfill_processed(spark: SparkSession, raw_root: str, processed_root: str, replace: str = "days") -> None:

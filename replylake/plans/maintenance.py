@@ -23,6 +23,10 @@ class DayStillOpen(RuntimeError):
     """The day can still receive stream batches and must not be compacted yet."""
 
 
+class DayChanged(RuntimeError):
+    """New batch folders reached the day while it was being compacted; run again."""
+
+
 def compaction_files(spark: SparkSession, raw_root: str, day: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Files needed to hold a day at about ``target_bytes`` each."""
     size = fs.size_bytes(spark, f"{raw_root.rstrip('/')}/date={day}")
@@ -33,9 +37,11 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
                 today: dt.date | None = None, min_age_days: int = 1, fail_after: str | None = None) -> dict:
     """Compact one raw day. By default the output is sized by volume (about
     ``TARGET_FILE_BYTES`` per file, written by as many tasks); ``files=1`` gives one file
-    per day, as the original daily job did. Days younger than ``min_age_days`` are refused, since a running
-    stream may still write them. ``fail_after`` ("stage", "ready", "trash") stops the
-    run at that point, to exercise recovery.
+    per day, as the original daily job did. Days younger than ``min_age_days`` are
+    refused, since a running stream may still write them; a day that receives a new
+    batch folder while it is compacted (message-day ingest reopening it) is left as it is
+    and ``DayChanged`` raised. ``fail_after`` ("stage", "ready", "trash") stops the run at
+    that point, to exercise recovery.
 
     Returns row count and file counts before and after."""
     d = lake.day_text(day)
@@ -43,9 +49,10 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     today = today or dt.datetime.now(dt.timezone.utc).date()
     if dt.date.fromisoformat(d) > today - dt.timedelta(days=min_age_days):
         raise DayStillOpen(f"{d} may still receive stream batches")
+    day_dir = f"{raw_root.rstrip('/')}/date={d}"
+    batches_before = fs.list_dirs(spark, day_dir)
     source = lake.read_day(spark, raw_root, d, raw=True)
     expected = source.count()
-    day_dir = f"{raw_root.rstrip('/')}/date={d}"
     files_before = fs.count_files(spark, day_dir)
     n = files if files else compaction_files(spark, raw_root, d)
     out = source.withColumn("batch", F.lit("compacted"))
@@ -58,6 +65,9 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     if got != expected:
         fs.delete(spark, f"{raw_root.rstrip('/')}/_staging/{run}")
         raise RuntimeError(f"staged {got} rows for {d}, expected {expected}")
+    if fs.list_dirs(spark, day_dir) != batches_before:
+        fs.delete(spark, f"{raw_root.rstrip('/')}/_staging/{run}")
+        raise DayChanged(f"{d} received new batches during compaction")
     lake.mark_ready(spark, raw_root, run)
     if fail_after == "ready":
         raise RuntimeError("stopped before the swap")

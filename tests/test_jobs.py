@@ -155,3 +155,22 @@ def test_backfill_processed_matches_daily_processing(spark, workdir):
     a = Counter(tuple(r) for r in spark.read.parquet(f"{workdir}/all").collect())
     b = Counter(tuple(r) for r in spark.read.parquet(f"{workdir}/daily").collect())
     assert a == b and sum(a.values()) == 15
+
+
+def test_compaction_leaves_a_day_that_changed_meanwhile(spark, workdir, monkeypatch):
+    root = f"{workdir}/raw"
+    write_raw_batches(spark, root, "2024-01-01", 2)
+    real_stage = lake.stage
+
+    def stage_then_new_batch(df, table_root, *args, **kwargs):
+        run = real_stage(df, table_root, *args, **kwargs)
+        rows = [('{"rsvp_id":9}', dt.date(2024, 1, 1), dt.date(2024, 1, 1), "s-late")]
+        (spark.createDataFrame(rows, "value string, message_date date, date date, batch string")
+         .write.mode("append").partitionBy("date", "batch").parquet(root))
+        return run
+
+    monkeypatch.setattr(lake, "stage", stage_then_new_batch)
+    with pytest.raises(maintenance.DayChanged):
+        maintenance.compact_day(spark, root, "2024-01-01", files=1)
+    assert sum(raw_rows(spark, root, "2024-01-01").values()) == 11
+    assert fs.count_files(spark, f"{root}/date=2024-01-01") == 3
