@@ -541,7 +541,7 @@ FROM c GROUP BY date HAVING count(*) FILTER (WHERE c > 1) >= 1
 """
 
 MESSAGE_SIZE_STATS_SQL = """
-SELECT CAST(timestamp AS DATE) AS date, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS date, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
        coalesce(sum(octet_length(value)), 0) AS total_bytes, max(octet_length(value)) AS max_bytes,
        count(DISTINCT partition) AS partitions
 FROM topic_records GROUP BY 1
