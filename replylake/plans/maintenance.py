@@ -37,7 +37,7 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
                 today: dt.date | None = None, min_age_days: int = 1, fail_after: str | None = None) -> dict:
     """Compact one raw day. By default the output is sized by volume (about
     ``TARGET_FILE_BYTES`` per file, written by as many tasks); ``files=1`` gives one file
-    per day, as the original daily job did. Days younger than ``min_age_days`` are
+    per day (a single file per day, for consumers that expect one). Days younger than ``min_age_days`` are
     refused, since a running stream may still write them; a day that receives a new
     batch folder while it is compacted (message-day ingest reopening it) is left as it is
     and ``DayChanged`` raised. ``fail_after`` ("stage", "ready", "trash") stops the run at
