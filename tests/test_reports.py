@@ -326,3 +326,19 @@ def test_reports_do_not_depend_on_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_yes_forecast_is_the_recent_daily_mean(spark):
+    # Made-up replies for the test: one group, yes counts 1..14 on fourteen days.
+    rows = []
+    for i in range(14):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        rows += [("g1", "yes", day)] * (i + 1) + [("g1", "no", day)]
+    df = spark.createDataFrame(rows, "group_id string, response string, date date")
+    from replylake.operators.profiles import yes_forecast
+    r = yes_forecast(df).first()
+    recent, prior = sum(range(8, 15)) / 7, sum(range(1, 8)) / 7
+    assert r["forecast_date"] == dt.date(2024, 1, 15)
+    assert r["recent_mean"] == pytest.approx(recent) and r["prior_mean"] == pytest.approx(prior)
+    assert r["yes_forecast"] == pytest.approx(recent + (recent - prior) / 7)
+    assert r["yes_total"] == sum(range(1, 15)) and r["active_days"] == 14
