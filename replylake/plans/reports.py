@@ -89,9 +89,14 @@ def raw_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_topic_reconciliation(spark: SparkSession, tables_dir: str,
-                             first_day: str = "2024-01-21", last_day: str = "2024-01-23") -> DataFrame:
-    return logs.raw_topic_reconciliation(tables.envelopes(spark, tables_dir), tables.raw(spark, tables_dir),
-                                         first_day, last_day)
+                             first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Lost or doubled messages between the log and the raw archive, over the message days
+    both hold completely (derived from the data unless given)."""
+    envelopes, raw = tables.envelopes(spark, tables_dir), tables.raw(spark, tables_dir)
+    if first_day is None or last_day is None:
+        first, last = logs.complete_overlap(envelopes, raw)
+        first_day, last_day = first_day or first, last_day or last
+    return logs.raw_topic_reconciliation(envelopes, raw, first_day, last_day)
 
 
 def backfill_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
