@@ -342,3 +342,40 @@ def test_yes_forecast_is_the_recent_daily_mean(spark):
     assert r["recent_mean"] == pytest.approx(recent) and r["prior_mean"] == pytest.approx(prior)
     assert r["yes_forecast"] == pytest.approx(recent + (recent - prior) / 7)
     assert r["yes_total"] == sum(range(1, 15)) and r["active_days"] == 14
+
+
+def as_double(text):
+    if text is None:
+        return None
+    try:
+        return float(text.strip())
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_typed_rsvps_against_python(spark, scale):
+    rows = processed(spark, tables(scale)).collect()
+    got = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                  for r in reports.typed_rsvps(spark, tables(scale)).collect())
+    want = Counter()
+    epoch = dt.datetime(1970, 1, 1)
+    for r in rows:
+        def ms(text):
+            v = as_int(text)
+            return epoch + dt.timedelta(milliseconds=v) if v is not None else None
+        try:
+            arr = json.loads(r["group_topics"]) if r["group_topics"] is not None else None
+        except ValueError:
+            arr = None
+        topics = None
+        if isinstance(arr, list):
+            topics = tuple((e.get("urlkey") if isinstance(e.get("urlkey"), str) else None) if isinstance(e, dict)
+                           else None for e in arr)
+        guests = as_int(r["guests"])
+        want[(as_int(r["rsvp_id"]), ms(r["mtime"]), r["response"], r["visibility"],
+              guests if guests is not None and -2**31 <= guests < 2**31 else None,
+              as_int(r["member_id"]), as_int(r["venue_id"]), as_double(r["lat"]), as_double(r["lon"]),
+              r["event_id"], ms(r["time"]), as_int(r["group_id"]), r["group_name"], r["group_city"],
+              r["group_country"], as_double(r["group_lat"]), as_double(r["group_lon"]), topics, r["date"])] += 1
+    assert got == want
