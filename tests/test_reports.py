@@ -379,3 +379,21 @@ def test_typed_rsvps_against_python(spark, scale):
               r["event_id"], ms(r["time"]), as_int(r["group_id"]), r["group_name"], r["group_city"],
               r["group_country"], as_double(r["group_lat"]), as_double(r["group_lon"]), topics, r["date"])] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hourly_volume_agrees_with_parsed_records(spark, scale):
+    from replylake.functions.schema import LEAF_COLUMNS
+    parsed = reports.parse_payloads(spark, tables(scale)).join(
+        envelopes(spark, tables(scale)).select("partition", "offset", "timestamp"), ["partition", "offset"])
+    want = Counter()
+    for r in parsed.collect():
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        c = want.setdefault(hour, Counter())
+        c["records"] += 1
+        c["yes"] += r["response"] == "yes"
+        c["no"] += r["response"] == "no"
+        c["unusable"] += all(r[k] is None for k in LEAF_COLUMNS)
+    got = {r["hour"]: (r["records"], r["yes"], r["no"], r["unusable"])
+           for r in reports.hourly_volume(spark, tables(scale)).collect()}
+    assert got == {h: (c["records"], c["yes"], c["no"], c["unusable"]) for h, c in want.items()}
