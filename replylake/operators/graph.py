@@ -1,9 +1,10 @@
 """Connected components of groups linked by shared members.
 
 The member-group incidence is used directly (no pairs of groups are formed): each
-round, a member takes the smallest label among its groups and a group the smallest
-label among its members. Rounds repeat until no label changes; labels are
-checkpointed each round so the plan stays short.
+round, a member takes the smallest label among its groups, a group the smallest
+label among its members, and then the label of the group its label names (pointer
+jumping). Rounds repeat until no label changes; labels are checkpointed each round so
+the plan stays short.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def _order_key(col: str) -> F.Column:
 
 
 def group_components(df: DataFrame, node: str = "group_id", via: str = "member_id",
-                     max_rounds: int = 100) -> DataFrame:
+                     max_rounds: int = 200) -> DataFrame:
     """One row per node: ``community`` (smallest node id of its component) and ``size``."""
     edges = (df.where(F.col(node).isNotNull() & F.col(via).isNotNull())
              .select(F.col(node).alias("n"), F.col(via).alias("m")).distinct().checkpoint(eager=True))
@@ -29,7 +30,12 @@ def group_components(df: DataFrame, node: str = "group_id", via: str = "member_i
     for _ in range(max_rounds):
         member_label = edges.join(labels, "n").groupBy("m").agg(F.min("label").alias("label"))
         offered = edges.join(member_label, "m").select("n", "label")
-        new = (labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
+        hop = labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes the label of the node its label names, so
+        # labels travel along long chains in about log(length) rounds.
+        jumped = hop.alias("a").join(hop.alias("b"), F.col("a.label.text") == F.col("b.n")).select(
+            F.col("a.n").alias("n"), F.col("b.label").alias("label"))
+        new = (hop.unionByName(jumped).groupBy("n").agg(F.min("label").alias("label"))
                .checkpoint(eager=True))
         changed = (new.alias("a").join(labels.alias("b"), "n")
                    .where(F.col("a.label") != F.col("b.label")).limit(1).count())

@@ -397,3 +397,12 @@ def test_hourly_volume_agrees_with_parsed_records(spark, scale):
     got = {r["hour"]: (r["records"], r["yes"], r["no"], r["unusable"])
            for r in reports.hourly_volume(spark, tables(scale)).collect()}
     assert got == {h: (c["records"], c["yes"], c["no"], c["unusable"]) for h, c in want.items()}
+
+
+def test_components_of_a_long_chain(spark):
+    from replylake.operators.graph import group_components
+    # Made-up memberships for the test: member i belongs to groups i and i+1, a chain of 300 groups.
+    rows = [(str(g), f"m{i}") for i in range(299) for g in (i, i + 1)]
+    df = spark.createDataFrame(rows, "group_id string, member_id string")
+    got = {r[0]: (r[1], r[2]) for r in group_components(df, max_rounds=30).collect()}
+    assert got == {str(g): ("0", 300) for g in range(300)}
