@@ -574,3 +574,15 @@ FROM o WHERE prev_offset IS NOT NULL AND (epoch_us(timestamp) - epoch_us(prev_ts
 PUBLISH_FEED_SQL = """
 SELECT CAST(NULL AS BLOB) AS key, encode(value) AS value, file, line_no FROM feed_lines
 """
+
+BACKFILL_AGGREGATES_SQL = """
+WITH g AS (SELECT date, count(response) AS c FROM processed_rsvps
+           GROUP BY date, group_name, group_country, group_city, group_lat, group_lon, response),
+co AS (SELECT date, count(DISTINCT venue_id) AS c FROM processed_rsvps GROUP BY date, group_country),
+ci AS (SELECT date, count(DISTINCT venue_id) AS c FROM processed_rsvps GROUP BY date, group_city)
+SELECT date, 'groups' AS aggregate, count(*) AS rows, sum(c) AS total FROM g GROUP BY date
+UNION ALL
+SELECT date, 'countries', count(*), sum(c) FROM co GROUP BY date
+UNION ALL
+SELECT date, 'cities', count(*), sum(c) FROM ci GROUP BY date
+"""

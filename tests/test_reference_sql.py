@@ -15,6 +15,7 @@ CASES = [
     "latest_rsvp_per_id", "group_responses_latest", "group_yes_rate", "event_headcount", "response_changes",
     "rsvp_lead_time", "heavy_hitter_groups", "venue_group_distance", "late_arrivals", "raw_duplicate_rows",
     "message_size_stats", "backfill_handover_offsets", "duplicate_payloads", "ingest_gaps", "publish_feed",
+    "backfill_aggregates",
 ]
 
 
@@ -25,3 +26,12 @@ def test_report_matches_sql(spark, name, scale):
     got = rows_of_spark(getattr(reports, name)(spark, folder))
     want = rows_of_duckdb(getattr(reports, name.upper() + "_SQL"), folder, TABLES)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_relay_stream_matches_sql(spark, scale):
+    from replylake.streaming import runs
+    folder = tables(scale)
+    got = rows_of_spark(runs.stream_relay_files(spark, folder))
+    want = rows_of_duckdb(reports.PUBLISH_FEED_SQL, folder, TABLES)
+    assert got == want, diff(got, want)
