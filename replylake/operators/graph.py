@@ -1,10 +1,10 @@
-"""Connected components of groups linked by shared members.
+"""Connected components, and communities of groups linked by shared members.
 
-The member-group incidence is used directly (no pairs of groups are formed): each
-round, a member takes the smallest label among its groups, a group the smallest
-label among its members, and then the label of the group its label names (pointer
-jumping). Rounds repeat until no label changes; labels are checkpointed each round so
-the plan stays short.
+Components are found by star contraction: every node points its larger neighbours, then
+its smaller ones, at the smallest node it knows of, until each component is one star
+around its smallest node. A round is two grouped minima joined back to the edges, so a
+node with very many neighbours is never gathered in one place, and the number of rounds
+grows with the logarithm of the component's size.
 """
 
 from __future__ import annotations
@@ -14,36 +14,56 @@ from pyspark.sql import DataFrame, functions as F
 from replylake.functions.typed import as_long
 
 
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Each edge once, from the larger to the smaller node."""
+    return edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
+        "src <> dst").distinct()
+
+
+def _size(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum of them, to see whether a round changed anything."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per node of the edges (``src``, ``dst``): ``node`` and ``component``, the
+    smallest node that it is connected to. Nodes can be of any type with an order."""
+    edges = _oriented(edges).checkpoint(eager=True)
+    before = _size(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        large = both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        large = _oriented(large)
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        edges = _oriented(small.unionByName(lowest.select("src", F.col("low").alias("dst")))).checkpoint(eager=True)
+        after = _size(edges)
+        if after == before:
+            break
+        before = after
+    return (edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .unionByName(edges.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()))
+
+
 def _order_key(col: str) -> F.Column:
     """Integer ids first, in numeric order; other texts after, in text order."""
     n = as_long(F.col(col))
     return F.struct(n.isNull().alias("nonnum"), n.alias("num"), F.col(col).alias("text"))
 
 
-def group_components(df: DataFrame, node: str = "group_id", via: str = "member_id",
-                     max_rounds: int = 200) -> DataFrame:
-    """One row per node: ``community`` (smallest node id of its component) and ``size``."""
-    edges = (df.where(F.col(node).isNotNull() & F.col(via).isNotNull())
-             .select(F.col(node).alias("n"), F.col(via).alias("m")).distinct().checkpoint(eager=True))
-    labels = (df.where(F.col(node).isNotNull()).select(F.col(node).alias("n")).distinct()
-              .select("n", _order_key("n").alias("label")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        member_label = edges.join(labels, "n").groupBy("m").agg(F.min("label").alias("label"))
-        offered = edges.join(member_label, "m").select("n", "label")
-        hop = labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
-        # Pointer jumping: a node also takes the label of the node its label names, so
-        # labels travel along long chains in about log(length) rounds.
-        jumped = hop.alias("a").join(hop.alias("b"), F.col("a.label.text") == F.col("b.n")).select(
-            F.col("a.n").alias("n"), F.col("b.label").alias("label"))
-        new = (hop.unionByName(jumped).groupBy("n").agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.alias("a").join(labels.alias("b"), "n")
-                   .where(F.col("a.label") != F.col("b.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label.text").alias("community"), "size")
+def group_components(df: DataFrame, node: str = "group_id", via: str = "member_id") -> DataFrame:
+    """One row per node: ``community`` (smallest node id of its component) and ``size``.
+
+    Nodes that share a ``via`` value are linked to the smallest of them, so no pairs of
+    nodes are formed.
+    """
+    nodes = df.where(F.col(node).isNotNull()).select(_order_key(node).alias("node")).distinct()
+    pairs = (df.where(F.col(node).isNotNull() & F.col(via).isNotNull())
+             .select(_order_key(node).alias("src"), F.col(via).alias("via")).distinct().checkpoint(eager=True))
+    edges = pairs.join(pairs.groupBy("via").agg(F.min("src").alias("dst")), "via").select("src", "dst")
+    labels = (nodes.join(connected_components(edges), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")).checkpoint(eager=True))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node.text").alias(node), F.col("component.text").alias("community"), "size")

@@ -404,5 +404,5 @@ def test_components_of_a_long_chain(spark):
     # Made-up memberships for the test: member i belongs to groups i and i+1, a chain of 300 groups.
     rows = [(str(g), f"m{i}") for i in range(299) for g in (i, i + 1)]
     df = spark.createDataFrame(rows, "group_id string, member_id string")
-    got = {r[0]: (r[1], r[2]) for r in group_components(df, max_rounds=30).collect()}
+    got = {r[0]: (r[1], r[2]) for r in group_components(df).collect()}
     assert got == {str(g): ("0", 300) for g in range(300)}
