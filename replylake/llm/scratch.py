@@ -1,0 +1,15 @@
+"""Intermediate tables in the folder the cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from replylake.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, so that
+    later steps neither repeat its work nor depend on the executors that did it."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
