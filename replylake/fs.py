@@ -30,6 +30,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything directly in ``path`` (empty when it does not exist)."""
+    p, fs = _path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Number of data files below ``path``."""
     p, fs = _path(spark, path)

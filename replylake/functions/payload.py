@@ -6,6 +6,9 @@ shared unchanged by batch jobs and streaming queries.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from replylake.functions.schema import LAYOUT, LEAF_COLUMNS, RSVP_SCHEMA
@@ -53,7 +56,7 @@ def load_day(clock: Column | None = None, zone: str = "UTC") -> Column:
 
 def parse_plain(text: Column) -> Column:
     """``from_json`` into the fixed RSVP struct (permissive: bad input gives NULLs)."""
-    return F.from_json(text, RSVP_SCHEMA)
+    return F.from_json(text, RSVP_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 # JSON tokens: a string (possibly cut off before its closing quote), a structural
@@ -113,8 +116,13 @@ def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed") -> Dat
     text = utf8_text(F.col(value)) if src == "binary" else F.col(value)
     staged = df.withColumn("__text", text).withColumn("__p1", parse_plain(F.col("__text")))
     suspect = F.regexp_like(F.col("__text"), F.lit(r"^\s*\{")) & parsed_all_null(F.col("__p1"))
-    repaired = parse_plain(F.coalesce(close_cut_object(F.col("__text")), F.col("__text")))
-    return staged.withColumn(out, F.when(suspect, repaired).otherwise(F.col("__p1"))).drop("__text", "__p1")
+    closed = close_cut_object(F.col("__text"))
+    repaired = parse_plain(F.coalesce(closed, F.col("__text")))
+    # A syntax error inside a nested object leaves that object NULL and the rest in place;
+    # such text is no JSON, unless it is only cut off. Few rows need the second and third check.
+    nested = [F.col("__p1").getField(parent).isNull() for parent, _ in LAYOUT if parent]
+    broken = reduce(or_, nested) & F.json_object_keys("__text").isNull() & closed.isNull()
+    return staged.withColumn(out, F.when(suspect, repaired).when(~broken, F.col("__p1"))).drop("__text", "__p1")
 
 
 def leaf_columns(parsed: Column) -> list[Column]:

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# Epoch milliseconds of the first and last instant with a four-digit year.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def as_long(text: Column) -> Column:
     """64-bit integer from integer text (surrounding spaces allowed), or NULL."""
@@ -21,9 +24,15 @@ def as_double(text: Column) -> Column:
 
 
 def instant(text: Column) -> Column:
-    """UTC instant from epoch-millisecond text (quoted digits included), or NULL."""
+    """UTC instant from epoch-millisecond text (quoted digits included), or NULL, also for
+    numbers outside the years 1 to 9999."""
     ms = as_long(text)
-    return F.when(ms.isNotNull(), F.timestamp_millis(ms))
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
+
+
+def difference(a: Column, b: Column) -> Column:
+    """``a - b`` of integers as a double, also where the difference exceeds 64 bits."""
+    return (a.cast("decimal(30,0)") - b.cast("decimal(30,0)")).cast("double")
 
 
 def _topic_elements(group_topics: Column) -> Column:

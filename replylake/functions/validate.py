@@ -94,7 +94,9 @@ def unknown_key_paths(text: Column) -> Column:
     for parent, leaves in LAYOUT:
         if not parent:
             continue
-        child = F.get_json_object(text, f"$.{parent}")
+        # The last copy of a repeated key counts, and text that looks like an object is text.
+        value = F.try_variant_get(F.try_parse_json(text), f"$.{parent}", "variant")
+        child = F.when(_is_object(value), F.to_json(value))
         keys = F.coalesce(F.json_object_keys(child), F.array().cast("array<string>"))
         extra = F.array_except(keys, F.array(*[F.lit(x) for x in leaves]))
         prefix = F.lit(parent + ".")

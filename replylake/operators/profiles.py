@@ -251,7 +251,7 @@ def lead_hours(df: DataFrame) -> DataFrame:
     """Rows whose time and mtime read as integers, with lead_h = (time - mtime) in hours."""
     t, m = typed.as_long(F.col("time")), typed.as_long(F.col("mtime"))
     return df.where(t.isNotNull() & m.isNotNull()).select(
-        "group_country", ((t - m) / F.lit(3_600_000.0)).alias("lead_h"))
+        "group_country", (typed.difference(t, m) / F.lit(3_600_000.0)).alias("lead_h"))
 
 
 def rsvp_lead_time(df: DataFrame) -> DataFrame:
@@ -285,12 +285,11 @@ def approx_members_per_group(df: DataFrame) -> DataFrame:
 
 def heavy_hitter_groups(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Group ids carrying at least ``share`` of all rows that have a group and a response.
-    Counts are exact grouped counts (partial aggregation); the total is one scalar."""
+    Counts are exact grouped counts (partial aggregation); the total is their sum, so the rows are read once."""
     rows = df.where(F.col("group_id").isNotNull() & F.col("response").isNotNull())
-    total = rows.count()
-    threshold = math.ceil(Fraction(str(share)) * total)
-    return (rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("replies"))
-            .where(F.col("replies") >= F.lit(threshold)))
+    counts = rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("replies")).checkpoint(eager=True)
+    total = counts.agg(F.sum("replies")).first()[0] or 0
+    return counts.where(F.col("replies") >= F.lit(math.ceil(Fraction(str(share)) * total)))
 
 
 def yes_forecast(df: DataFrame, window_days: int = 7) -> DataFrame:
@@ -298,13 +297,16 @@ def yes_forecast(df: DataFrame, window_days: int = 7) -> DataFrame:
     ``window_days`` days of the table (days without replies count as 0), with the
     previous window's mean and the day-over-day trend between the two windows."""
     r = F.lower(F.trim(F.col("response")))
-    last_day = df.agg(F.max("date")).first()[0]
+    first_day, last_day = df.agg(F.min("date"), F.max("date")).first()
+    days = (last_day - first_day).days + 1 if last_day else 1
+    # A short history fills the windows only in part.
+    recent_days, prior_days = min(days, window_days), min(max(days - window_days, 0), window_days)
     start_recent = F.date_sub(F.lit(last_day), window_days - 1)
     start_prior = F.date_sub(F.lit(last_day), 2 * window_days - 1)
     rows = df.where(F.col("group_id").isNotNull())
-    recent = count_if((r == "yes") & (F.col("date") >= start_recent)) / F.lit(float(window_days))
+    recent = count_if((r == "yes") & (F.col("date") >= start_recent)) / F.lit(float(recent_days))
     prior = count_if((r == "yes") & (F.col("date") >= start_prior) & (F.col("date") < start_recent)) / F.lit(
-        float(window_days))
+        float(prior_days)) if prior_days else recent
     out = rows.groupBy("group_id").agg(recent.alias("recent_mean"), prior.alias("prior_mean"),
                                        count_if(r == "yes").alias("yes_total"),
                                        F.count_distinct("date").alias("active_days"))

@@ -17,7 +17,9 @@ LG_CONFIG_K = 14
 
 def distinct_sketches(df: DataFrame, keys: Sequence[str], counted: str, name: str = "sketch") -> DataFrame:
     """One HLL sketch of the non-NULL ``counted`` values per key."""
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(counted), LG_CONFIG_K).alias(name))
+    # Sketches skip empty strings, so every value gets a first character.
+    value = F.concat(F.lit("="), F.col(counted).cast("string"))
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(value, LG_CONFIG_K).alias(name))
 
 
 def estimate(sketch: str = "sketch") -> F.Column:

@@ -12,8 +12,10 @@ import json
 
 from replylake.plans import daily, maintenance
 from replylake.session import build_session
+from replylake.sources.feed import read_lines
 from replylake.sources.topic import read_topic, read_topic_stream, starting_offsets_json
 from replylake.streaming.ingest import start_ingest
+from replylake.streaming.relay import kafka_sender, start_relay
 
 
 def _paths(lake: str) -> dict[str, str]:
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--brokers", required=True)
     p.add_argument("--topic", required=True)
     p.add_argument("--start-day")
+    p.add_argument("--partitions", type=int, default=0, help="partitions of the topic, to name the empty ones too")
     p.add_argument("--replace", choices=["days", "all"], default="days")
     job("backfill-processed", "parse the whole raw table").add_argument("--replace", choices=["days", "all"],
                                                                        default="days")
@@ -58,6 +61,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--every", default="300 seconds")
     p.add_argument("--starting-offsets", default="latest",
                    help="used only with a new checkpoint: latest, earliest or a JSON offset map")
+    p = job("relay", "publish landed relay files to the topic as they arrive")
+    p.add_argument("--files", required=True, help="folder in which relay files land")
+    p.add_argument("--brokers", required=True)
+    p.add_argument("--topic", required=True)
+    p.add_argument("--partitions", type=int, required=True, help="partitions of the topic")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"replylake-{args.job}")
@@ -72,12 +80,15 @@ def main(argv: list[str] | None = None) -> None:
         day = args.day or previous_day(args.as_of).isoformat()
         print(json.dumps(maintenance.compact_day(spark, paths["raw"], day, files=args.files)))
     elif args.job == "run-days":
-        print(json.dumps(daily.run_days(spark, paths["raw"], paths["processed"], paths["aggregates"],
-                                        args.first, args.last, files=args.files)))
+        outcome = daily.run_days(spark, paths["raw"], paths["processed"], paths["aggregates"],
+                                 args.first, args.last, files=args.files)
+        print(json.dumps(outcome))
+        if any(x != "ok" for x in outcome.values()):
+            raise SystemExit(1)
     elif args.job == "backfill-raw":
         offsets = daily.backfill_raw(spark, read_topic(spark, args.brokers, args.topic), paths["raw"],
                                      start_day=args.start_day, replace=args.replace)
-        print(starting_offsets_json(offsets))
+        print(starting_offsets_json(offsets, args.topic, args.partitions))
     elif args.job == "backfill-processed":
         daily.backfill_processed(spark, paths["raw"], paths["processed"], replace=args.replace)
     elif args.job == "backfill-aggregates":
@@ -87,6 +98,9 @@ def main(argv: list[str] | None = None) -> None:
         query = start_ingest(stream, paths["raw"], f"{paths['checkpoints']}/ingest-{args.day_from}",
                              day_from=args.day_from, every=args.every)
         query.awaitTermination()
+    elif args.job == "relay":
+        start_relay(read_lines(spark, args.files, streaming=True), kafka_sender(args.brokers, args.topic),
+                    f"{paths['checkpoints']}/relay", args.topic, partitions=args.partitions).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -11,12 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake import fs
-from replylake.functions.payload import flatten_payloads
+from replylake.functions.payload import flatten_payloads, message_day
+from replylake.functions.validate import with_rejection_reason
 from replylake.operators.aggregates import daily_summary, group_responses, venues_by_city, venues_by_country
 from replylake.operators.partitioning import spread_rows
 from replylake.plans.maintenance import compact_day
 from replylake.sources import lake
 from replylake.sources.topic import handover_offsets, to_raw
+from replylake.streaming.sinks import write_batch
 
 AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "groups": group_responses,
@@ -55,19 +57,38 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
                 fs.rename(spark, f"{raw_root.rstrip('/')}/{d}", f"{raw_root.rstrip('/')}/_trash/{run}/{d}")
     elif replace != "days":
         raise ValueError("replace must be 'days' or 'all'")
+    for d in lake.staged_days(spark, raw_root, run):
+        lake.mark_merged(spark, raw_root, d)
     lake.mark_ready(spark, raw_root, run)
     lake.swap_days(spark, raw_root, run)
     return offsets
 
 
+def _processed(raw: DataFrame) -> DataFrame:
+    """Raw rows as the daily jobs store them in the processed table."""
+    return flatten_payloads(spread_rows(raw), "value", keep=("date",)).withColumn("batch", F.lit("daily"))
+
+
+def archive_checked(envelopes: DataFrame, raw_root: str, quarantine_root: str, batch: str) -> None:
+    """Append usable records to the raw table by message day, and the others to a quarantine
+    table with the first reason that applies. ``batch`` names the run; a rerun under the
+    same name replaces what it wrote."""
+    checked = with_rejection_reason(spread_rows(envelopes)).persist()
+    try:
+        bad = checked.where(F.col("reason").isNotNull())
+        write_batch(bad.select("partition", "offset", "timestamp", "value", "reason", message_day(
+            F.col("timestamp")).alias("date")), quarantine_root, batch)
+        write_batch(to_raw(checked.where(F.col("reason").isNull()), day_from="message"), raw_root, batch)
+    finally:
+        checked.unpersist()
+
+
 def backfill_processed(spark: SparkSession, raw_root: str, processed_root: str, replace: str = "days") -> None:
     """Parse the whole raw table into the processed table, carrying each row's day.
     Only the days present are replaced unless ``replace="all"``."""
-    out = flatten_payloads(spread_rows(lake.read_raw(spark, raw_root)), "value", keep=("date",))
-    if replace == "all":
-        lake.write_whole(out, processed_root)
-    else:
-        lake.write_days(out, processed_root)
+    out = _processed(lake.read_raw(spark, raw_root))
+    days = [d.removeprefix("date=") for d in fs.list_dirs(spark, processed_root) if d.startswith("date=")]
+    lake.replace_days(out, processed_root, days if replace == "all" else [])
 
 
 def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt.date | str | None = None,
@@ -79,7 +100,7 @@ def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt
     if compact:
         compact_day(spark, raw_root, d, files=files)
     raw = lake.read_day(spark, raw_root, d, raw=True)
-    lake.write_days(flatten_payloads(spread_rows(raw), "value", keep=("date",)), processed_root)
+    lake.replace_days(_processed(raw), processed_root, [d])
     return d
 
 
@@ -90,7 +111,7 @@ def aggregate_day(spark: SparkSession, processed_root: str, aggregates_root: str
     d = lake.day_text(day) if day else lake.previous_day(as_of).isoformat()
     rows = lake.read_day(spark, processed_root, d)
     for name, build in AGGREGATES.items():
-        lake.write_days(build(rows), f"{aggregates_root.rstrip('/')}/{name}")
+        lake.replace_days(build(rows), f"{aggregates_root.rstrip('/')}/{name}", [d], ("date",))
     return d
 
 

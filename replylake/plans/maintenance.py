@@ -2,7 +2,8 @@
 
 The day is written to staging first, the staged row count is checked against the
 day's, and only then are the folders swapped (old day to trash, staged day in, trash
-deleted). An interrupted run is finished or undone by the next one, so no row is
+deleted). Batches that arrive later stay in the day next to the compacted files, and a
+stream that retries a batch already compacted skips it. An interrupted run is finished or undone by the next one, so no row is
 lost or doubled. No deduplication or sorting happens.
 """
 
@@ -68,6 +69,8 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     if fs.list_dirs(spark, day_dir) != batches_before:
         fs.delete(spark, f"{raw_root.rstrip('/')}/_staging/{run}")
         raise DayChanged(f"{d} received new batches during compaction")
+    fs.write_text(spark, f"{raw_root.rstrip('/')}/_staging/{run}/{lake.HELD}", "\n".join(batches_before))
+    lake.mark_merged(spark, raw_root, d)
     lake.mark_ready(spark, raw_root, run)
     if fail_after == "ready":
         raise RuntimeError("stopped before the swap")

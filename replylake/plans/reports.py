@@ -18,6 +18,7 @@ from replylake.plans import daily, tables
 from replylake.session import run_folder, scratch_root
 from replylake.sources import lake
 from replylake.sources.topic import publish_frame
+from replylake.streaming.sinks import read_output
 
 TOPIC = "rsvp_stream"
 
@@ -54,8 +55,12 @@ def payload_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort the log into the raw table and a quarantine table, and return the latter."""
     allow_duplicate_keys(spark)
-    return logs.quarantine(tables.envelopes(spark, tables_dir)).drop("value")
+    out = run_folder(spark, "quarantine")
+    daily.archive_checked(tables.envelopes(spark, tables_dir), f"{out}/raw", f"{out}/quarantine", "checked")
+    schema = "partition INT, offset BIGINT, timestamp TIMESTAMP, reason STRING"
+    return read_output(spark, f"{out}/quarantine", schema).select("partition", "offset", "timestamp", "reason")
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 Layout under a lake root::
 
     raw/date=D/batch=<writer>          one folder per stream batch, backfill or compaction
-    processed/date=D
+    processed/date=D/batch=<writer>    one folder per stream batch, or batch=daily
     aggregates/<name>/date=D
     <table>/_staging, <table>/_trash   work folders (ignored by readers: leading '_')
+    <table>/_merged/<batch>/date=D     stream batches whose rows other folders now hold
 
-Every raw writer adds the ``batch`` level, so a replayed stream batch overwrites its
-own folder instead of appending twice, and readers drop the column. Whole days are
+Every writer of raw and processed rows adds the ``batch`` level, so a replayed stream
+batch overwrites its own folder instead of appending twice, and readers drop the column. Whole days are
 replaced by writing them to staging first and then swapping folders (:func:`swap_days`).
 """
 
@@ -46,7 +47,7 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
     """A date-partitioned table, or a single Parquet dataset carrying a ``date`` column."""
-    return spark.read.parquet(root)
+    return spark.read.parquet(root).drop("batch")
 
 
 def _day_dir(root: str, day: dt.date | str) -> str:
@@ -63,8 +64,7 @@ def read_day(spark: SparkSession, root: str, day: dt.date | str, raw: bool = Fal
         reader = spark.read.option("basePath", root)
         if raw:
             reader = reader.schema(RAW_READ_SCHEMA)
-        df = reader.parquet(folder)
-        return df.drop("batch") if raw else df
+        return reader.parquet(folder).drop("batch")
     if not fs.exists(spark, root):
         raise DayNotFound(f"no table at {root}")
     df = read_raw(spark, root) if raw else read_table(spark, root)
@@ -88,12 +88,6 @@ def write_days(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date"
      .partitionBy(*partition_by).parquet(root))
 
 
-def write_whole(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date",)) -> None:
-    """Replace the whole table: days absent from ``df`` are removed."""
-    (by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(root))
-
-
 # ---------------------------------------------------------------------------
 # Staged replacement of whole day folders
 
@@ -129,23 +123,61 @@ def staged_days(spark: SparkSession, root: str, run: str) -> list[str]:
 
 
 DONE = "_DONE"
+# Days that a run replaces even if it has no rows for them.
+DAYS = "_DAYS"
+# Batch folders whose rows a run holds; others found in a day stay in it.
+HELD = "_HELD"
+MERGED = "_merged"
+
+
+def mark_merged(spark: SparkSession, root: str, day: str) -> None:
+    """Note that the day's stream batches are about to be held by another folder, so that a
+    stream that retries one after a failure does not append it again. A stream can only
+    retry its last batch, so one mark for each stream is enough."""
+    last: dict[str, str] = {}
+    for folder in fs.list_dirs(spark, _day_dir(root, day)):
+        stream, dash, _ = folder.removeprefix("batch=").rpartition("-")
+        if dash:
+            last[stream] = folder.removeprefix("batch=")
+    for batch in last.values():
+        fs.mkdirs(spark, f"{root.rstrip('/')}/{MERGED}/{batch}/date={day}")
+
+
+def merged_days(spark: SparkSession, root: str, batch: str) -> list[str]:
+    """Days in which another folder already holds the rows of a stream's batch."""
+    return [d.removeprefix("date=") for d in fs.list_dirs(spark, f"{root.rstrip('/')}/{MERGED}/{batch}")]
+
+
+def _move_in(spark: SparkSession, source: str, target: str) -> None:
+    """Move a staged day into place, next to batches that arrived in the meantime."""
+    if not fs.exists(spark, target):
+        fs.rename(spark, source, target)
+        return
+    for name in fs.list_names(spark, source):
+        fs.rename(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def swap_days(spark: SparkSession, root: str, run: str, own: bool = True) -> list[str]:
     """Move each staged day folder of a ready run into the table, replacing the day
-    whole. For each day: old folder to the run's trash, staged folder in. When the run
+    whole. For each day: old folder to the run's trash, staged folder in, and batches that
+    reached the old folder after the run had read it back out of the trash. When the run
     is this process's own (``own``), its trash and staging folders are then deleted;
     a run finished by :func:`recover` is only marked done, and its folders are left
     for the operator (see :func:`leftovers`). A crash between steps is finished by
-    :func:`recover`, so a day is never lost."""
-    days = staged_days(spark, root, run)
+    :func:`recover`, so a day is never lost. One job at a time may replace days of a table."""
+    emptied = (fs.read_text(spark, f"{_staging(root, run)}/{DAYS}") or "").split()
+    held = fs.read_text(spark, f"{_staging(root, run)}/{HELD}")
+    days = sorted({*staged_days(spark, root, run), *emptied})
     for d in days:
-        staged = f"{_staging(root, run)}/date={d}"
-        target = _day_dir(root, d)
+        staged, old, target = f"{_staging(root, run)}/date={d}", f"{_trash(root, run)}/date={d}", _day_dir(root, d)
+        if fs.exists(spark, target) and not fs.exists(spark, old) and (fs.exists(spark, staged) or d in emptied):
+            fs.rename(spark, target, old)
         if fs.exists(spark, staged):
-            if fs.exists(spark, target):
-                fs.rename(spark, target, f"{_trash(root, run)}/date={d}")
-            fs.rename(spark, staged, target)
+            _move_in(spark, staged, target)
+        if held is not None:
+            for batch in fs.list_dirs(spark, old):
+                if batch not in held.split("\n") and not fs.exists(spark, f"{target}/{batch}"):
+                    fs.rename(spark, f"{old}/{batch}", f"{target}/{batch}")
     if own:
         fs.delete(spark, _trash(root, run))
         fs.delete(spark, _staging(root, run))
@@ -154,24 +186,34 @@ def swap_days(spark: SparkSession, root: str, run: str, own: bool = True) -> lis
     return days
 
 
+def replace_days(df: DataFrame, root: str, days: list[str], partition_by: tuple[str, ...] = ("date", "batch")) -> None:
+    """Replace whole the days present in ``df`` and those in ``days``, which end up without
+    rows if ``df`` has none for them. Other days stay as they are."""
+    spark = df.sparkSession
+    recover(spark, root)
+    run = stage(df, root, partition_by)
+    fs.write_text(spark, f"{_staging(root, run)}/{DAYS}", "\n".join(days))
+    mark_ready(spark, root, run)
+    swap_days(spark, root, run)
+
+
 def recover(spark: SparkSession, root: str) -> list[str]:
     """Finish or undo swaps that an earlier run left interrupted, by renames only:
     a ready run's staged days are swapped in (a day already moved to trash is replaced
-    by its staged copy); for a run that never became ready, days moved to its trash are
-    put back. Nothing is deleted. Returns the runs that were finished."""
+    by its staged copy); for a run that is not ready, days moved to its trash are put
+    back, and the run stays open, as its job may still be writing. Nothing is deleted.
+    Returns the runs that were finished."""
     finished = []
     for run in fs.list_dirs(spark, f"{root.rstrip('/')}/_staging"):
-        if fs.exists(spark, f"{_staging(root, run)}/{DONE}"):
-            continue
         if fs.exists(spark, f"{_staging(root, run)}/{READY}"):
-            swap_days(spark, root, run, own=False)
-            finished.append(run)
-        else:
-            for d in fs.list_dirs(spark, _trash(root, run)):
-                target = f"{root.rstrip('/')}/{d}"
-                if not fs.exists(spark, target):
-                    fs.rename(spark, f"{_trash(root, run)}/{d}", target)
-            fs.write_text(spark, f"{_staging(root, run)}/{DONE}", run)
+            if not fs.exists(spark, f"{_staging(root, run)}/{DONE}"):
+                swap_days(spark, root, run, own=False)
+                finished.append(run)
+            continue
+        for d in fs.list_dirs(spark, _trash(root, run)):
+            target = f"{root.rstrip('/')}/{d}"
+            if not fs.exists(spark, target):
+                fs.rename(spark, f"{_trash(root, run)}/{d}", target)
     return finished
 
 

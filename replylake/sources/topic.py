@@ -96,9 +96,11 @@ def handover_offsets(envelopes: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("records")))
 
 
-def starting_offsets_json(offsets: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON from a handover table (one small row per partition)."""
-    spec: dict[str, dict[str, int]] = {}
+def starting_offsets_json(offsets: DataFrame, topic: str | None = None, partitions: int = 0) -> str:
+    """Kafka ``startingOffsets`` JSON from a handover table (one small row per partition).
+    Kafka wants every partition named: those of the topic's ``partitions`` that held no
+    records start at the earliest one (-2)."""
+    spec: dict[str, dict[str, int]] = {topic: {str(i): -2 for i in range(partitions)}} if topic else {}
     for row in offsets.select("topic", "partition", "next_offset").toLocalIterator():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["next_offset"])
     return json.dumps(spec)

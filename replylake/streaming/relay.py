@@ -25,11 +25,12 @@ def outbox_sender(root: str) -> Callable[[DataFrame, str], None]:
 
 
 def start_relay(lines: DataFrame, send: Callable[[DataFrame, str], None], checkpoint: str, topic: str,
-                every: str = "60 seconds", available_now: bool = False):
-    """``lines`` is a stream of (file, line_no, value); each batch is handed to ``send``."""
+                every: str = "60 seconds", available_now: bool = False, partitions: int | None = None):
+    """``lines`` is a stream of (file, line_no, value); each batch is handed to ``send``. Give
+    the number of the topic's ``partitions`` to keep each file's lines in one, in order."""
     sid = sink_id(lines.sparkSession, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        send(publish_frame(batch, topic), batch_name(sid, batch_id))
+        send(publish_frame(batch, topic, partitions), batch_name(sid, batch_id))
 
     return start(lines, handle, checkpoint, every=every, available_now=available_now)

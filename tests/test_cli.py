@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from replylake.plans import cli
@@ -32,7 +33,8 @@ def test_compact_and_range_from_the_command_line(spark, workdir, capsys):
     cli.main(["compact-day", "--lake", workdir, "--day", "2024-01-01", "--files", "1"])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["rows"] == 4 and report["files_before"] == 2 and report["files_after"] == 1
-    cli.main(["run-days", "--lake", workdir, "--first", "2024-01-01", "--last", "2024-01-03"])
+    with pytest.raises(SystemExit, match="1"):  # a scheduler must notice the missing day
+        cli.main(["run-days", "--lake", workdir, "--first", "2024-01-01", "--last", "2024-01-03"])
     outcome = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert outcome["2024-01-01"] == "ok" and outcome["2024-01-02"] == "ok"
     assert outcome["2024-01-03"].startswith("failed")
