@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake.llm.disclosure import sanitise
+from replylake.llm.keys import KEY, first_of_equals, keyed
 from replylake.llm.mixing import mix_sources
 from replylake.llm.near_copies import near_copies
 from replylake.llm.pieces import encode_and_decode
@@ -19,12 +20,14 @@ from replylake.llm.scratch import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return judge_quality(docs, tuple(docs.columns)).where("judged.kept").select("row.*")
+    good = judge_quality(keyed(docs), KEY).where("judged.kept").select("row.*")
+    return keyed(docs).join(good, [*KEY], "left_semi").drop(*KEY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    return near_copies(docs, tuple(docs.columns)).where("chosen").select("row.*")
+    chosen = near_copies(keyed(docs), KEY).where("chosen").select("row.*")
+    return first_of_equals(keyed(docs).join(chosen, [*KEY], "left_semi")).drop(*KEY)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +37,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated, or left out, as the weights of their sources require."""
-    mixed = mix_sources(docs, tuple(docs.columns))
-    return mixed.select(F.explode(F.array_repeat("row", F.col("mixed.copies"))).alias("row")).select("row.*")
+    copies = mix_sources(keyed(docs), KEY).groupBy("row").agg(F.sum("mixed.copies").cast("int").alias("__copies"))
+    taken = first_of_equals(keyed(docs).join(copies.select("row.*", "__copies"), [*KEY]))
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies")))).where(
+        "__copy > 0").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

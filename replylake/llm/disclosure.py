@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from replylake.llm.keys import KEY, keyed
 from replylake.llm.scratch import stored
 from replylake.llm.words import WordHasher, slices
 
@@ -168,16 +169,18 @@ def sanitise(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLO
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = dict(zip(names, batch["row"].flatten(), strict=True))
             texts = []
-            for text, spans in zip(columns["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            for text, spans in zip(batch["text"].to_pylist(), batch["__spans"].to_pylist(), strict=True):
                 parts, end = [], 0
-                for x in spans:
+                for x in spans or ():
                     if x["end"] > end:  # identifiers can overlap, as a card number in an address
                         parts += [text[end : x["start"]], "[...]" if x["kind"] == TERM else f"[{x['kind']}]"]
                         end = x["end"]
                 texts.append("".join([*parts, text[end:]]) if parts else text)
-            columns["text"] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns.values()], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if x == "text" else batch[x] for x in names],
+                                             names=names)
 
-    return find_personal_data(docs, tuple(names), support, disclosure).mapInArrow(run, docs.schema)
+    docs = keyed(docs)
+    found = find_personal_data(docs, KEY, support, disclosure).where(F.size("spans") > 0)
+    found = found.select("row.*", F.col("spans").alias("__spans")).dropDuplicates([*KEY])
+    return docs.join(found, [*KEY], "left").select(*names, "__spans").mapInArrow(run, docs.select(*names).schema)
