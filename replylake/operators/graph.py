@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from replylake.functions.typed import as_long
+from replylake.session import stored
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -20,28 +21,28 @@ def _oriented(edges: DataFrame) -> DataFrame:
         "src <> dst").distinct()
 
 
-def _size(edges: DataFrame) -> tuple:
-    """Number of edges and a checksum of them, to see whether a round changed anything."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is either a centre or has one edge, which leads to a smaller centre."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return nodes.where("up > 1 OR (up = 1 AND down > 0)").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per node of the edges (``src``, ``dst``): ``node`` and ``component``, the
     smallest node that it is connected to. Nodes can be of any type with an order."""
-    edges = _oriented(edges).checkpoint(eager=True)
-    before = _size(edges)
-    while True:
-        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = stored(_oriented(edges), "components")
+    while not _are_stars(edges):
+        both = edges.select(F.inline(F.array(
+            F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
         lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
         large = both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         large = _oriented(large)
         lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
         small = large.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        edges = _oriented(small.unionByName(lowest.select("src", F.col("low").alias("dst")))).checkpoint(eager=True)
-        after = _size(edges)
-        if after == before:
-            break
-        before = after
+        edges = stored(_oriented(small.unionByName(lowest.select("src", F.col("low").alias("dst")))), "components")
     return (edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
             .unionByName(edges.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution sizes shuffle partitions and splits
 # skewed partitions at run time; UTC keeps message days independent of the host.
@@ -52,3 +52,12 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the scratch root for one run of a job."""
     return f"{scratch_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the scratch root and read it back, so that later
+    steps neither repeat its work nor depend on the executors that did it. Small files are
+    read together, so a small result takes few tasks."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
