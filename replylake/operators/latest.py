@@ -15,7 +15,7 @@ STATE_COLUMNS = ["rsvp_id", "mtime", "response", "guests", "member_id", "event_i
                  "group_id", "group_name", "group_city", "group_country", "date"]
 
 
-def _ranked(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def ranked(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a non-NULL rsvp_id and a struct that orders its versions. The remaining
     columns follow in the struct, so equal ranks still resolve the same way every run."""
     rest = [c for c in STATE_COLUMNS if c not in ("rsvp_id",)] + list(extra)
@@ -35,7 +35,7 @@ def latest_per_rsvp(df: DataFrame, with_versions: bool = True, extra: tuple[str,
     aggs = [F.max("v").alias("v")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = _ranked(df, tuple(extra)).groupBy("rsvp_id").agg(*aggs)
+    out = ranked(df, tuple(extra)).groupBy("rsvp_id").agg(*aggs)
     cols = ["rsvp_id"] + [F.col("v." + c).alias(c) for c in STATE_COLUMNS[1:] + list(extra)]
     if with_versions:
         cols.append("versions")

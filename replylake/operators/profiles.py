@@ -6,12 +6,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from replylake.functions import typed
 from replylake.functions.schema import LEAF_COLUMNS
 from replylake.operators.aggregates import count_if, normalized_response, venues_by
-from replylake.operators.latest import latest_per_rsvp
+from replylake.operators.latest import latest_per_rsvp, ranked
 from replylake.operators.quantiles import exact_quantiles
 from replylake.operators.sketches import distinct_sketches, estimate
 from replylake.operators.topk import top_k
@@ -233,15 +233,38 @@ def group_yes_rate(df: DataFrame) -> DataFrame:
     return out.withColumn("yes_rate", F.when(total > 0, F.col("yes") / total))
 
 
+def _attendance() -> Column:
+    """People that a reply brings: its sender and the guests; NULL unless it says yes."""
+    guests = typed.as_long(F.col("guests"))
+    return F.when(F.lower(F.trim(F.col("response"))) == "yes",
+                  1 + F.when(guests >= 0, guests).otherwise(0).cast("decimal(20,0)"))
+
+
+def event_pickup_curve(df: DataFrame, days_before: tuple[int, ...] = (7, 3, 1, 0)) -> DataFrame:
+    """Replies, yes answers and expected headcount of each event as they stood some days before
+    its start, from the latest version of every reply at that time."""
+    start = typed.as_long(F.col("time")).cast("decimal(20,0)")
+    cutoffs = df.where("event_id IS NOT NULL").groupBy("event_id").agg(F.max(start).alias("start")).where(
+        "start IS NOT NULL").select("event_id", "start", F.explode(F.array(*map(F.lit, days_before))).alias("days_before"))
+    age = F.col("start") - typed.as_long(F.col("mtime")).cast("decimal(20,0)")
+    starts = cutoffs.select("event_id", "start").distinct()
+    # Days from the reply to the start: it counts at every cutoff that is no earlier.
+    timed = df.join(starts, "event_id").withColumn("days_before", F.explode(F.filter(
+        F.array(*map(F.lit, days_before)), lambda days: age >= days.cast("decimal(20,0)") * 86_400_000)))
+    latest = ranked(timed, ("days_before",)).groupBy("v.event_id", "v.days_before", "rsvp_id").agg(F.max("v").alias("v"))
+    counted = latest.select("event_id", "days_before", "v.response", "v.guests").groupBy("event_id", "days_before").agg(
+        F.count(F.lit(1)).alias("replies"), F.count(_attendance()).alias("yes_replies"), F.sum(_attendance()).alias("headcount"))
+    return cutoffs.join(counted, ["event_id", "days_before"], "left").select("event_id", "days_before", *(
+        F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in ("replies", "yes_replies", "headcount")))
+
+
 def event_headcount(df: DataFrame) -> DataFrame:
     """Current yes/no answers per event and expected attendance (1 + guests per yes)."""
     r = F.lower(F.trim(F.col("response")))
-    guests = typed.as_long(F.col("guests"))
-    extra = F.when(guests >= 0, guests).otherwise(F.lit(0))
     latest = latest_per_rsvp(df).where(F.col("event_id").isNotNull())
     counts = latest.groupBy("event_id").agg(
         count_if(r == "yes").alias("yes_replies"), count_if(r == "no").alias("no_replies"),
-        F.coalesce(F.sum(F.when(r == "yes", 1 + extra)), F.lit(0)).cast("bigint").alias("headcount"))
+        F.coalesce(F.sum(_attendance()), F.lit(0)).cast("bigint").alias("headcount"))
     times = (df.where(F.col("event_id").isNotNull()).groupBy("event_id")
              .agg(F.max(typed.instant(F.col("time"))).alias("event_time")))
     return counts.join(times, "event_id", "left")

@@ -9,20 +9,22 @@ the value at position ceil(q * n) is picked by a range join with the targets.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from replylake.operators.partitioning import where_computed
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    fractions: Mapping[str, float | str]) -> DataFrame:
+                    fractions: Mapping[str, float | str],
+                    also: Callable[[Column, Column], Mapping[str, Column]] = lambda value, count: {}) -> DataFrame:
     """Per key group: ``n`` (non-NULL values) and, for each named fraction q, the value
     at position ceil(q * n) of the ascending values (q = 0.5 is the lower median).
 
-    NULL keys form groups of their own. The ranked histogram is checkpointed, so the
+    ``also`` names more aggregates, given each distinct value and how often it occurs, so
+    that they need no second pass over the input. NULL keys form groups of their own. The ranked histogram is checkpointed, so the
     partition numbering used for the offsets is computed once and survives task retries.
     """
     keys = list(keys)
@@ -36,17 +38,18 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     parts = ranked.groupBy("__pid", *keys).agg(F.sum("__c").alias("__part"))
     w_parts = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("__offset", F.coalesce(F.sum("__part").over(w_parts), F.lit(0)))
-    totals = parts.groupBy(*keys).agg(F.sum("__part").alias("n"))
+    more = also(F.col("__v"), F.col("__c"))
+    totals = ranked.groupBy(*keys).agg(F.sum("__c").alias("n"), *(column.alias(name) for name, column in more.items()))
 
     names = list(fractions)
     targets = totals.select(
-        *keys, "n",
+        *keys, "n", *more,
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("q"),
                      F.ceil(F.lit(Decimal(str(fractions[name]))).cast("decimal(12,9)") * F.col("n"))
                      .cast("bigint").alias("pos"))
             for name in names])).alias("t"),
-    ).select(*keys, "n", "t.q", "t.pos")
+    ).select(*keys, "n", *more, "t.q", "t.pos")
 
     located = local.alias("l").join(
         parts.alias("p"),
@@ -58,6 +61,6 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         targets.alias("t"),
         [F.col(f"a.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
         + [F.col("t.pos") >= F.col("a.__lo"), F.col("t.pos") <= F.col("a.__hi")],
-    ).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.n", "t.q", F.col("a.__v").alias("v"))
-    return (picked.groupBy(*keys, "n")
+    ).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.n", *(f"t.{x}" for x in more), "t.q", F.col("a.__v").alias("v"))
+    return (picked.groupBy(*keys, "n", *more)
             .agg(*[F.max(F.when(F.col("q") == name, F.col("v"))).alias(name) for name in names]))

@@ -12,9 +12,9 @@ from replylake.functions.schema import LEAF_COLUMNS
 from replylake.functions.validate import allow_duplicate_keys
 from replylake.operators import aggregates, logs, profiles
 from replylake.operators.graph import group_components
-from replylake.operators.latest import STATE_COLUMNS, merge_state
+from replylake.operators.latest import STATE_COLUMNS
 from replylake.operators.sketches import estimate, merge_sketches
-from replylake.plans import daily, tables
+from replylake.plans import daily, state, tables
 from replylake.session import run_folder, scratch_root
 from replylake.sources import lake
 from replylake.sources.topic import publish_frame
@@ -249,9 +249,9 @@ def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_venues_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store per-day venue sketches per country, then estimate each day from the state."""
-    state = f"{run_folder(spark, 'venue-sketches')}/state"
-    lake.write_days(profiles.venue_sketches(tables.processed(spark, tables_dir)), state)
-    stored = spark.read.parquet(state)
+    folder = f"{run_folder(spark, 'venue-sketches')}/state"
+    lake.write_days(profiles.venue_sketches(tables.processed(spark, tables_dir)), folder)
+    stored = spark.read.parquet(folder)
     return stored.select("date", "group_country", estimate().alias("venues_count"))
 
 
@@ -264,9 +264,9 @@ def venues_for_period(spark: SparkSession, state_root: str, first_day: str, last
 def weekly_venues_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct venues per country per week (weeks start on Monday), merged
     from the stored daily sketches rather than recounted from rows."""
-    state = f"{run_folder(spark, 'venue-sketches-weekly')}/state"
-    lake.write_days(profiles.venue_sketches(tables.processed(spark, tables_dir)), state)
-    days = spark.read.parquet(state).withColumn("week_start", F.date_trunc("week", "date").cast("date"))
+    folder = f"{run_folder(spark, 'venue-sketches-weekly')}/state"
+    lake.write_days(profiles.venue_sketches(tables.processed(spark, tables_dir)), folder)
+    days = spark.read.parquet(folder).withColumn("week_start", F.date_trunc("week", "date").cast("date"))
     merged = merge_sketches(days, ["week_start", "group_country"])
     return merged.select("week_start", "group_country", estimate().alias("venues_count"))
 
@@ -290,21 +290,17 @@ def yes_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rsvp_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the processed days one at a time, in date order, into a stored state table
-    keyed by rsvp_id. Each merge writes a new state version and reads the previous one."""
-    scratch_root(spark)
+    keyed by rsvp_id, and read the result."""
     rows = tables.processed(spark, tables_dir)
     root = run_folder(spark, "rsvp-state")
-    days = [r[0] for r in rows.select("date").distinct().orderBy("date").toLocalIterator()]
-    current = None
-    for i, day in enumerate(days):
-        state = spark.read.parquet(current) if current else None
-        merged = merge_state(state, rows.where(F.col("date") == F.lit(day)))
-        target = f"{root}/v{i:05d}"
-        merged.select(*STATE_COLUMNS).write.parquet(target)
-        current = target
-    if current is None:
-        return spark.createDataFrame([], tables.processed(spark, tables_dir).select(*STATE_COLUMNS).schema)
-    return spark.read.parquet(current)
+    for day in rows.select("date").distinct().orderBy("date").toLocalIterator():
+        state.merge_day(rows.where(F.col("date").eqNullSafe(F.lit(day[0]))), root)
+    merged = state.read_state(spark, root)
+    return rows.select(*STATE_COLUMNS).limit(0) if merged is None else merged
+
+
+def event_pickup_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.event_pickup_curve(tables.processed(spark, tables_dir))
 
 
 def previous_day(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-06") -> DataFrame:
@@ -493,6 +489,21 @@ SELECT l.event_id, count(*) FILTER (WHERE lower(trim(response)) = 'yes') AS yes_
 FROM latest l LEFT JOIN t USING (event_id) WHERE l.event_id IS NOT NULL GROUP BY l.event_id
 """
 
+EVENT_PICKUP_CURVE_SQL = f"""
+WITH starts AS (SELECT event_id, max({_int('time')}) AS start FROM processed_rsvps
+                WHERE event_id IS NOT NULL GROUP BY event_id HAVING start IS NOT NULL),
+cutoffs AS (SELECT event_id, days_before, start::HUGEINT - days_before * 86400000 AS cutoff
+            FROM starts CROSS JOIN (VALUES (7), (3), (1), (0)) d(days_before)),
+ranked AS (
+  SELECT event_id, days_before, rsvp_id, lower(trim(response)) = 'yes' AS yes,
+         greatest(coalesce({_int('guests')}, 0), 0) AS extra,
+         row_number() OVER (PARTITION BY event_id, days_before, rsvp_id ORDER BY {_int('mtime')} DESC, date DESC,
+                            response DESC NULLS LAST, guests DESC NULLS LAST) AS k
+  FROM cutoffs JOIN processed_rsvps USING (event_id) WHERE rsvp_id IS NOT NULL AND {_int('mtime')} <= cutoff)
+SELECT event_id, days_before, count(rsvp_id), count(*) FILTER (yes), coalesce(sum(1 + extra) FILTER (yes), 0)
+FROM cutoffs LEFT JOIN (SELECT * FROM ranked WHERE k = 1) USING (event_id, days_before) GROUP BY ALL
+"""
+
 RESPONSE_CHANGES_SQL = f"""
 WITH o AS (
   SELECT rsvp_id, response,

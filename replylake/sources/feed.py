@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -17,16 +17,27 @@ def lines_of_files(files: DataFrame) -> DataFrame:
             .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1. Every block of a file is read on its own;
+    the lines of the blocks before it are added to a line's place in its block."""
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                          F.monotonically_increasing_id().alias("at"), "value")
+    blocks = placed.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return placed.join(blocks, ["file", "block"]).select(
+        "file", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "value")
+
+
 def read_lines(spark: SparkSession, path: str, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the text files under ``path`` as (file, line_no, value), as a batch or
-    as a stream whose checkpoint records which files were already read."""
-    if streaming:
-        reader = spark.readStream.format("text").option("wholetext", "true")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        files = reader.load(path)
-    else:
-        files = spark.read.format("text").option("wholetext", "true").load(path)
-    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    return lines_of_files(files)
+    as a stream whose checkpoint records which files were already read. A batch splits
+    large files over tasks; a stream takes each file as a whole, to number it at once."""
+    if not streaming:
+        return _numbered(spark.read.option("lineSep", "\n").text(path))
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path)
+    return lines_of_files(files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))

@@ -31,6 +31,18 @@ def test_batch_lines(spark, workdir):
     assert as_set(read_lines(spark, f"{workdir}/in")) == expected(FILES)
 
 
+def test_lines_of_files_read_in_many_blocks(spark, workdir):
+    files = {f"feed-{i}.jsonl": [f"{i} {n}" * (n % 5) for n in range(60)] for i in range(3)}
+    write_files(f"{workdir}/in", files)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50")
+        assert spark.read.text(f"{workdir}/in").rdd.getNumPartitions() > len(files)
+        assert as_set(read_lines(spark, f"{workdir}/in")) == expected(files)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stream_lines_each_file_once(spark, workdir):
     write_files(f"{workdir}/in", {"feed-a.jsonl": FILES["feed-a.jsonl"]})
 

@@ -12,7 +12,7 @@ CASES = [
     "distinct_venues_period", "members_per_group_daily", "online_share", "field_null_rates", "member_activity",
     "top_cities_per_country", "top_groups_per_day", "top_venues_per_city", "country_daily_trend",
     "new_groups_per_day", "member_return_rate", "responses_rollup", "group_id_variants", "shared_group_names",
-    "latest_rsvp_per_id", "group_responses_latest", "group_yes_rate", "event_headcount", "response_changes",
+    "latest_rsvp_per_id", "group_responses_latest", "group_yes_rate", "event_headcount", "event_pickup_curve", "response_changes",
     "rsvp_lead_time", "heavy_hitter_groups", "venue_group_distance", "late_arrivals", "raw_duplicate_rows",
     "message_size_stats", "backfill_handover_offsets", "duplicate_payloads", "ingest_gaps", "publish_feed",
     "backfill_aggregates",
