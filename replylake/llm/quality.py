@@ -21,9 +21,12 @@ WORD = r"[^ \t\n\x0B\f\r]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_punctuation")
 # What the votes of a rule look like before any are seen: rules seldom accuse a good text,
 # and each of them misses most kinds of bad text.
-EXPECTED = {1: {-1: 0.02, 0: 0.08, 1: 0.9}, -1: {-1: 0.4, 0: 0.1, 1: 0.5}}
-# Weight of that expectation beside the votes of all texts.
-TRUST = 0.5
+EXPECTED = {1: {-1: 0.02, 1: 0.98}, -1: {-1: 0.45, 1: 0.55}}
+# Number of texts that this expectation counts as, beside the votes of all texts.
+TRUST = 20
+# Share of good texts that every text is judged by. It is not estimated: where bad texts are
+# rare, that would excuse each of them.
+GOOD = 0.8
 
 
 def _let(value: Column, body) -> Column:
@@ -89,25 +92,24 @@ def fit(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int,
     """The probability that a text is good, for every combination of votes.
 
     ``counts`` has the number of texts with each combination. Votes are taken as independent
-    given the quality. Every estimate is an average of the votes and what is expected of a
-    rule, so a rule can become neither infallible nor the opposite of what it says.
+    given the quality, and an abstention says nothing about it. What is expected of a rule
+    counts as a few more texts of either quality, so its votes soon outweigh it, yet a rule
+    can become neither infallible nor, by a few texts, the opposite of what it says.
     """
-    rules, texts = len(next(iter(counts), ())), sum(counts.values())
-    good = 0.8
+    rules = len(next(iter(counts), ()))
     likely = {q: [EXPECTED[q]] * rules for q in EXPECTED}
 
     def posterior(vote: tuple[int, ...]) -> float:
-        odds = log(good / (1 - good)) + sum(log(likely[1][i][v] / likely[-1][i][v]) for i, v in enumerate(vote))
+        odds = log(GOOD / (1 - GOOD)) + sum(log(likely[1][i][v] / likely[-1][i][v]) for i, v in enumerate(vote) if v)
         return 1 / (1 + exp(-odds))
 
     for _ in range(rounds if counts else 0):
         share = {1: {x: n * posterior(x) for x, n in counts.items()}}
         share[-1] = {x: n - share[1][x] for x, n in counts.items()}
-        total = {q: sum(x.values()) + 1 for q, x in share.items()}
-        good = total[1] / (texts + 2)
-        likely = {q: [{v: (sum(n for x, n in own.items() if x[i] == v) / total[q] + TRUST * expected) / (1 + TRUST)
-                       for v, expected in EXPECTED[q].items()} for i in range(rules)] for q, own in share.items()}
-    return {x: posterior(x) for x in product(EXPECTED[1], repeat=rules)}
+        seen = {q: [{v: sum(n for x, n in own.items() if x[i] == v) + TRUST * expected
+                     for v, expected in EXPECTED[q].items()} for i in range(rules)] for q, own in share.items()}
+        likely = {q: [{v: n / sum(x.values()) for v, n in x.items()} for x in own] for q, own in seen.items()}
+    return {x: posterior(x) for x in product((-1, 0, 1), repeat=rules)}
 
 
 def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), least: float = 0.5) -> DataFrame:

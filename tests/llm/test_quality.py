@@ -5,6 +5,7 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from replylake.llm import quality, queries
 from tests.conftest import tables
@@ -63,3 +64,20 @@ def test_fit_learns_which_rules_are_right():
     fitted = quality.fit(counts)
     assert fitted[1, 1, -1] > 0.7 > 0.1 > fitted[-1, -1, 1]
     assert list(quality.fit({})) == [()]
+
+
+def test_rare_bad_texts_are_rejected_and_clean_ones_kept(spark):
+    """The labelled texts, with ever more clean ones for each bad one."""
+    labels = spark.read.parquet(f"{tables('sf0.1')}/labels.parquet").select("doc_id", "quality")
+    texts = spark.read.parquet(f"{tables('sf0.1')}/documents.parquet").join(labels, "doc_id")
+    measured = texts.select("quality", quality.measures(F.col("text")).alias("m")).select("quality", "m.*")
+    votes = F.array(*quality.votes()).alias("votes")
+    found = {good: Counter() for good in (0, 1)}
+    passed = {good: Counter() for good in (0, 1)}
+    for r in measured.groupBy("quality", votes, quality.base_failed().alias("failed")).count().collect():
+        found[r["quality"]][tuple(r["votes"])] += r["count"]
+        passed[r["quality"]][tuple(r["votes"])] += 0 if r["failed"] else r["count"]
+    for times in (1, 10, 30, 100, 1000, 10_000):
+        fitted = quality.fit(found[0] + Counter({x: n * times for x, n in found[1].items()}))
+        kept = {good: sum(n for x, n in own.items() if fitted[x] >= 0.5) / own.total() for good, own in passed.items()}
+        assert kept[0] < 0.01 and kept[1] > 0.999, times
