@@ -4,7 +4,8 @@ Addresses and numbers are found by their form. Which other terms reveal them is
 from the whole corpus: the share of a term's information that points to one entity, from
 how often the term stands near it and how often it occurs at all (pointwise mutual
 information over the entity's own information). Terms above the threshold are removed
-where they stand near the entity, which is itself generalised to its kind.
+wherever they occur, also in texts that do not name the entity, which is itself
+generalised to its kind.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from replylake.llm.keys import KEY, keyed
-from replylake.llm.words import WordHasher, slices
+from replylake.llm.words import WordHasher, slices, text_bytes
 from replylake.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,6 +40,9 @@ REACH = 10
 SUPPORT = 3
 # Share of the entity's information that a term may disclose.
 DISCLOSURE = 0.9
+# Groups of 64 bits in the filter that finds possible terms: its size is fixed, and with more
+# terms it only lets more other words through to the join.
+FILTER = 1 << 17
 
 
 def luhn(digits: str) -> bool:
@@ -78,24 +82,53 @@ def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         near = [i for i in range(max(0, first - REACH), min(len(words), after + REACH)) if i not in inside]
         terms = [text[slice(*words[i])].translate(UPPER) for i in near]
         around = " ".join(terms)
-        out += [{"entity": entity, "term": term, "around": around, "start": words[i][0], "end": words[i][1]}
-                for i, term in zip(near, terms, strict=True)]
+        out += [{"entity": entity, "term": term, "around": around} for term in terms]
     return out
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows with the identifiers found in their texts and the words near these."""
-    span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string()),
-                               ("start", pa.int64()), ("end", pa.int64())]))
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words near the identifiers of each text."""
+    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
     for batch in batches:
         texts = [x or "" for x in batch["text"].to_pylist()]
-        found = [identifiers(x) for x in texts]
-        yield pa.RecordBatch.from_arrays([
-            batch["row"],
-            pa.array([[dict(zip(("start", "kind", "end"), x, strict=True)) for x in xs] for xs in found], span),
-            pa.array([_near(text, xs) if xs else [] for text, xs in zip(texts, found, strict=True)], near)],
-            names=["row", "found", "near"])
+        yield pa.RecordBatch.from_arrays([pa.array([_near(x, found) if (found := identifiers(x)) else [] for x in texts], near)],
+                                         names=["near"])
+
+
+def _scan(wanted: np.ndarray):
+    """The rows with the identifiers found in their texts, and all words outside these that
+    pass the filter ``wanted``."""
+    span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SEPARATORS, lower_ascii=True)
+        for batch in batches:
+            for begin, stop in slices(batch["text"]):
+                part = batch.slice(begin, stop - begin)
+                found = [identifiers(x or "") for x in part["text"].to_pylist()]
+                words = hasher(part["text"])
+                group = (words.hashes >> np.uint64(6)) & np.uint64(FILTER - 1)
+                hit = np.flatnonzero(wanted[group] >> (words.hashes & np.uint64(63)) & np.uint64(1))
+                data, at = text_bytes(part["text"])
+                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
+                row = np.searchsorted(words.first, hit, "right") - 1
+                start, end = (points[x[hit]] - points[at[row]] for x in (words.start, words.end))
+                first = np.searchsorted(hit, words.first)
+                free = np.ones(len(hit), bool)
+                for i, spans in enumerate(found):
+                    if spans and first[i] < first[i + 1]:
+                        own = slice(first[i], first[i + 1])
+                        ends = np.maximum.accumulate([0, *(x[2] for x in spans)])
+                        free[own] = start[own] >= ends[np.searchsorted([x[0] for x in spans], start[own], "right")]
+                values = pa.StructArray.from_arrays([pa.array(x[free]) for x in (
+                    words.hashes[hit].view(np.int64), start, end)], names=["hash", "start", "end"])
+                offsets = np.concatenate([[0], np.cumsum(free)])[first].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    part["row"],
+                    pa.array([[dict(zip(("start", "kind", "end"), x, strict=True)) for x in xs] for xs in found], span),
+                    pa.ListArray.from_arrays(pa.array(offsets), values)], names=["row", "found", "words"])
+
+    return run
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +154,8 @@ def _term_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
-    """The (``entity``, ``term``) pairs in which the term discloses at least ``disclosure`` of the
-    entity's information. ``near`` has ``entity``, ``term`` and ``around`` for each word near an
+    """The ``hash`` of each term that discloses at least ``disclosure`` of the information of
+    some entity. ``near`` has ``entity``, ``term`` and ``around`` for each word near an
     entity; equal surroundings, as in copies of a text, count once."""
     near = near.select("entity", "term", F.xxhash64("around").alias("place")).distinct()
     together = near.groupBy("entity", "term").count()
@@ -134,7 +167,16 @@ def revealing_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int
     given = F.least(F.col("count") / F.col("n_term"), F.lit(1.0))
     overall = F.least(F.col("n_entity") / F.lit(max(n_docs, 1)), F.lit(0.5))
     share = 1 - F.log(given) / F.log(overall)
-    return (together.join(counts, "hash").join(entities, "entity").where(share >= disclosure).select("entity", "term"))
+    return (together.join(counts, "hash").join(entities, "entity").where(share >= disclosure).select("hash").distinct())
+
+
+def _filter(terms: DataFrame) -> np.ndarray:
+    """A bit for the hash of each term, in ``FILTER`` groups of 64."""
+    group = F.shiftright("hash", 6).bitwiseAND(F.lit(FILTER - 1)).alias("group")
+    bits = terms.groupBy(group).agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")).collect()
+    wanted = np.zeros(FILTER, np.int64)
+    wanted[[x["group"] for x in bits]] = [x["bits"] for x in bits]
+    return wanted.view(np.uint64)
 
 
 def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), support: int = SUPPORT,
@@ -147,15 +189,16 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), su
     (exclusive) of each span in code points, by start. A null text has none. Repeated rows are
     found alike, and count as one surrounding.
     """
+    near = stored(docs.select("text").mapInArrow(
+        _surroundings, "near array<struct<entity:string,term:string,around:string>>"), "surroundings")
+    terms = stored(revealing_terms(docs, near.select(F.inline("near")), near.count(), support, disclosure), "terms")
     rows = docs.select(F.struct(*carry).alias("row"), "text")
     span = "array<struct<start:long,kind:int,end:long>>"
     schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(
-        f"found {span}, near array<struct<entity:string,term:string,around:string,start:long,end:long>>")])
-    found = stored(rows.mapInArrow(_scan, schema).withColumn("id", F.monotonically_increasing_id()), "personal")
-    near = found.select("id", F.explode("near").alias("near")).select("id", "near.*")
-    terms = revealing_terms(docs, near, found.count(), support, disclosure)
+        f"found {span}, words array<struct<hash:long,start:long,end:long>>")])
+    found = stored(rows.mapInArrow(_scan(_filter(terms)), schema).withColumn("id", F.monotonically_increasing_id()), "personal")
     term = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-    added = near.join(terms, ["entity", "term"]).groupBy("id").agg(F.collect_set(term).alias("added"))
+    added = found.select("id", F.inline("words")).join(terms, "hash").groupBy("id").agg(F.collect_list(term).alias("added"))
     spans = F.array_sort(F.concat("found", F.coalesce("added", F.array().cast(span))))
     names = F.array(*map(F.lit, (*KINDS, TERM)))
     return found.join(added, "id", "left").select("row", F.transform(spans, lambda x: F.struct(

@@ -16,10 +16,13 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """Words of a slice of texts, in order; those of text i are ``first[i]:first[i + 1]``."""
+    """Words of a slice of texts, in order; those of text i are ``first[i]:first[i + 1]``.
+    ``start`` and ``end`` are places in the bytes of all texts end to end."""
 
     first: np.ndarray
     hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -90,4 +93,4 @@ class WordHasher:
         after[at[1:][at[1:] > 0] - 1] = False
         start = np.flatnonzero(inside[1:-1] & ~before)
         end = np.flatnonzero(inside[1:-1] & ~after) + 1
-        return Words(np.searchsorted(start, at), self.spans(self._values[data], start, end))
+        return Words(np.searchsorted(start, at), self.spans(self._values[data], start, end), start, end)

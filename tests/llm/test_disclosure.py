@@ -71,3 +71,15 @@ def test_terms_that_stand_with_one_entity_are_removed(spark):
     assert all(got[i] == texts[i] for i in range(5, 45))
     assert {got[i] for i in range(45, 51)} == {"unique surroundings of [email]"} and got[51] is None
     assert disclosure.sanitise(docs).schema == docs.schema
+
+
+def test_revealing_terms_are_removed_everywhere(spark):
+    """Far from the address, in texts without it, and beside characters of several bytes."""
+    texts = [f"word{i} Zaphod wrote from z@x.org about thing{i}" for i in range(30)]
+    far = " ".join(f"far{i}" for i in range(30))
+    texts += [f"é😀 ZAPHOD, {far} z@x.org {far} zaphod", "😀 é: Zaphod! zaphod@x.org"]
+    texts += [f"word{i} wrote about thing{i} from here" for i in range(300)]
+    got = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(spark, texts)).collect()}
+    assert got[30] == f"é😀 [...], {far} [email] {far} [...]"
+    assert got[31] == "😀 é: [...]! [email]"
+    assert all(got[i] == texts[i] for i in range(32, len(texts)))
