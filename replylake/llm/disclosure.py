@@ -2,7 +2,7 @@
 
 Addresses and numbers are found by their form. Which other terms reveal them is estimated
 from the whole corpus: the share of a term's information that points to one entity, from
-how often the term stands near it and how often it occurs at all (pointwise mutual
+how many documents hold both and how many hold the term at all (pointwise mutual
 information over the entity's own information). Terms above the threshold are removed
 wherever they occur, also in texts that do not name the entity, which is itself
 generalised to its kind.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from replylake.llm.keys import KEY, keyed
 from replylake.llm.words import WordHasher, slices, text_bytes
@@ -68,6 +68,10 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _entity(text: str, start: int, kind: int, end: int) -> str:
+    return f"{KINDS[kind]}:{text[start:end].translate(UPPER)}"
+
+
 def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
     """The words around each entity, outside all entities."""
     words = [(m.start(), m.end()) for m in WORD.finditer(text)]
@@ -77,7 +81,7 @@ def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         inside.update(range(bisect_left(starts, start), bisect_left(starts, end)))
     out = []
     for start, kind, end in found:
-        entity = f"{KINDS[kind]}:{text[start:end].translate(UPPER)}"
+        entity = _entity(text, start, kind, end)
         first, after = bisect_left(starts, start), bisect_left(starts, end)
         near = [i for i in range(max(0, first - REACH), min(len(words), after + REACH)) if i not in inside]
         terms = [text[slice(*words[i])].translate(UPPER) for i in near]
@@ -87,17 +91,20 @@ def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words near the identifiers of each text."""
+    """The different identifiers of each text and the words near them."""
     near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
     for batch in batches:
         texts = [x or "" for x in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([_near(x, found) if (found := identifiers(x)) else [] for x in texts], near)],
-                                         names=["near"])
+        found = [identifiers(x) for x in texts]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([list({_entity(text, *x) for x in xs}) for text, xs in zip(texts, found, strict=True)], pa.list_(pa.string())),
+            pa.array([_near(text, xs) if xs else [] for text, xs in zip(texts, found, strict=True)], near)],
+            names=["entities", "near"])
 
 
 def _scan(wanted: np.ndarray):
-    """The rows with the identifiers found in their texts, and all words outside these that
-    pass the filter ``wanted``."""
+    """The rows with the identifiers found in their texts, and all words that pass the filter
+    ``wanted``; those outside identifiers are ``free``."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +112,8 @@ def _scan(wanted: np.ndarray):
         for batch in batches:
             for begin, stop in slices(batch["text"]):
                 part = batch.slice(begin, stop - begin)
-                found = [identifiers(x or "") for x in part["text"].to_pylist()]
+                texts = [x or "" for x in part["text"].to_pylist()]
+                found = [identifiers(x) for x in texts]
                 words = hasher(part["text"])
                 group = (words.hashes >> np.uint64(6)) & np.uint64(FILTER - 1)
                 hit = np.flatnonzero(wanted[group] >> (words.hashes & np.uint64(63)) & np.uint64(1))
@@ -120,13 +128,15 @@ def _scan(wanted: np.ndarray):
                         own = slice(first[i], first[i + 1])
                         ends = np.maximum.accumulate([0, *(x[2] for x in spans)])
                         free[own] = start[own] >= ends[np.searchsorted([x[0] for x in spans], start[own], "right")]
-                values = pa.StructArray.from_arrays([pa.array(x[free]) for x in (
-                    words.hashes[hit].view(np.int64), start, end)], names=["hash", "start", "end"])
-                offsets = np.concatenate([[0], np.cumsum(free)])[first].astype(np.int32)
+                values = pa.StructArray.from_arrays([*map(pa.array, (words.hashes[hit].view(np.int64), start, end, free))],
+                                                    names=["hash", "start", "end", "free"])
                 yield pa.RecordBatch.from_arrays([
                     part["row"],
                     pa.array([[dict(zip(("start", "kind", "end"), x, strict=True)) for x in xs] for xs in found], span),
-                    pa.ListArray.from_arrays(pa.array(offsets), values)], names=["row", "found", "words"])
+                    pa.array([list({_entity(text, *x) for x in xs}) for text, xs in zip(texts, found, strict=True)],
+                             pa.list_(pa.string())),
+                    pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)],
+                    names=["row", "found", "entities", "words"])
 
     return run
 
@@ -153,21 +163,32 @@ def _term_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*batch.schema.names, "hash"])
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
-    """The ``hash`` of each term that discloses at least ``disclosure`` of the information of
-    some entity. ``near`` has ``entity``, ``term`` and ``around`` for each word near an
-    entity; equal surroundings, as in copies of a text, count once."""
-    near = near.select("entity", "term", F.xxhash64("around").alias("place")).distinct()
-    together = near.groupBy("entity", "term").count()
-    together = together.where(F.col("count") >= support)
-    entities = near.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    counts = docs.select("text").mapInArrow(_term_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n_term"))
-    together = together.mapInArrow(_term_hashes, "entity string, term string, count long, hash long")
-    # log(p(entity | term) / p(entity)) / -log(p(entity))
-    given = F.least(F.col("count") / F.col("n_term"), F.lit(1.0))
+def _disclosed(together: Column, n_docs: int) -> Column:
+    """log(p(entity | term) / p(entity)) / -log(p(entity)), from numbers of documents."""
     overall = F.least(F.col("n_entity") / F.lit(max(n_docs, 1)), F.lit(0.5))
-    share = 1 - F.log(given) / F.log(overall)
-    return (together.join(counts, "hash").join(entities, "entity").where(share >= disclosure).select("hash").distinct())
+    return 1 - F.log(F.least(together / F.col("n_term"), F.lit(1.0))) / F.log(overall)
+
+
+def possible_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int, disclosure: float) -> DataFrame:
+    """Each ``entity`` and the ``hash`` of a term that stands near it in at least ``support``
+    different surroundings (those of copies are equal), with the number of documents that hold
+    each; without terms too frequent to reveal the entity even if all its documents held them."""
+    entities = near.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    places = near.select(F.inline("near")).select("entity", "term", F.xxhash64("around").alias("place")).distinct()
+    pairs = places.groupBy("entity", "term").count().where(F.col("count") >= support).select("entity", "term")
+    counts = docs.select("text").mapInArrow(_term_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n_term"))
+    pairs = pairs.mapInArrow(_term_hashes, "entity string, term string, hash long").drop("term")
+    return pairs.join(counts, "hash").join(entities, "entity").where(_disclosed(F.col("n_entity"), n_docs) >= disclosure)
+
+
+def revealing_terms(found: DataFrame, possible: DataFrame, n_docs: int, disclosure: float) -> DataFrame:
+    """The ``hash`` of each term that discloses at least ``disclosure`` of the information of
+    some entity."""
+    held = found.select("id", F.explode(F.array_distinct("words.hash")).alias("hash"))
+    named = found.select("id", F.explode("entities").alias("entity"))
+    both = held.join(possible, "hash").join(named, ["id", "entity"], "left_semi")
+    both = both.groupBy("entity", "hash", "n_entity", "n_term").count()
+    return both.where(_disclosed(F.col("count"), n_docs) >= disclosure).select("hash").distinct()
 
 
 def _filter(terms: DataFrame) -> np.ndarray:
@@ -190,15 +211,17 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), su
     found alike, and count as one surrounding.
     """
     near = stored(docs.select("text").mapInArrow(
-        _surroundings, "near array<struct<entity:string,term:string,around:string>>"), "surroundings")
-    terms = stored(revealing_terms(docs, near.select(F.inline("near")), near.count(), support, disclosure), "terms")
+        _surroundings, "entities array<string>, near array<struct<entity:string,term:string,around:string>>"), "surroundings")
+    n_docs = near.count()
+    possible = stored(possible_terms(docs, near, n_docs, support, disclosure), "terms")
     rows = docs.select(F.struct(*carry).alias("row"), "text")
     span = "array<struct<start:long,kind:int,end:long>>"
     schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(
-        f"found {span}, words array<struct<hash:long,start:long,end:long>>")])
-    found = stored(rows.mapInArrow(_scan(_filter(terms)), schema).withColumn("id", F.monotonically_increasing_id()), "personal")
+        f"found {span}, entities array<string>, words array<struct<hash:long,start:long,end:long,free:boolean>>")])
+    found = stored(rows.mapInArrow(_scan(_filter(possible)), schema).withColumn("id", F.monotonically_increasing_id()), "personal")
     term = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-    added = found.select("id", F.inline("words")).join(terms, "hash").groupBy("id").agg(F.collect_list(term).alias("added"))
+    terms = revealing_terms(found, possible, n_docs, disclosure)
+    added = found.select("id", F.inline("words")).where("free").join(terms, "hash").groupBy("id").agg(F.collect_list(term).alias("added"))
     spans = F.array_sort(F.concat("found", F.coalesce("added", F.array().cast(span))))
     names = F.array(*map(F.lit, (*KINDS, TERM)))
     return found.join(added, "id", "left").select("row", F.transform(spans, lambda x: F.struct(

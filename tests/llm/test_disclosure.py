@@ -83,3 +83,12 @@ def test_revealing_terms_are_removed_everywhere(spark):
     assert got[30] == f"é😀 [...], {far} [email] {far} [...]"
     assert got[31] == "😀 é: [...]! [email]"
     assert all(got[i] == texts[i] for i in range(32, len(texts)))
+
+
+def test_copies_hide_no_revealing_terms(spark):
+    """Every text ten times; the name also stands far from the address in half of its texts."""
+    far = " ".join(f"far{i}" for i in range(12))
+    people = [f"word{i} Zaphod {far if i % 2 else ''} wrote from z@x.org about thing{i}" for i in range(10)]
+    texts = 10 * (people + [f"word{i} wrote about thing{i} from here, {far}" for i in range(100)])
+    got = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(spark, texts)).collect()}
+    assert all(got[i] == x.replace("Zaphod", "[...]").replace("z@x.org", "[email]") for i, x in enumerate(texts))
