@@ -31,7 +31,7 @@ PLACED = "doc bigint, place bigint"
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows with the same anchor: its hash, the document, the run's
-    first window (below the text's checksum), and 32 bits of each window's hash."""
+    first window (below the text's checksum), and each window's hash."""
     hasher = WordHasher()
     for batch in batches:
         for begin, stop in slices(batch["text"]):
@@ -50,12 +50,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = np.flatnonzero(at[:n] + WINDOW <= words.first[row + 1])  # windows within one text
             if not len(whole):
                 continue
-            windows = (hasher.spans(words.hashes, whole, whole + WINDOW) >> np.uint64(32)).astype(np.uint32)
+            windows = hasher.spans(words.hashes, whole, whole + WINDOW)
             run = np.flatnonzero(np.diff(anchor[whole], prepend=-1))
             first = whole[run]
             sums = np.array([zlib.crc32((x or "").encode()) for x in texts.to_pylist()], np.uint32).view(np.int32)
             place = (sums[row[first]].astype(np.int64) << 32) | (first - words.first[row[first]])
-            ends = np.append(run, len(whole)).astype(np.int32) * 4
+            ends = np.append(run, len(whole)).astype(np.int32) * 8
             yield pa.RecordBatch.from_arrays([
                 pa.array(grams[anchor[first]].view(np.int64)),
                 batch["doc"].slice(begin, stop - begin).take(pa.array(row[first])),
@@ -70,19 +70,19 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     neighbours; their first windows are returned for comparison, with anchor and window."""
     names = ["doc", "place", "mask", "anchor", "window"]
     opening = None
-    held: tuple = (None, *(np.zeros(0, x) for x in (np.uint32, np.int64, np.int64, np.int64)))
+    held: tuple = (None, *(np.zeros(0, x) for x in (np.uint64, np.int64, np.int64, np.int64)))
 
     def undecided(anchor: int, window: np.ndarray, doc: np.ndarray, place: np.ndarray, bit: np.ndarray):
         return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(bit), pa.array(
-            np.full(len(doc), anchor)), pa.array(window.astype(np.int64))], names=names)
+            np.full(len(doc), anchor)), pa.array(window.view(np.int64))], names=names)
 
     for batch in batches:
         if not batch.num_rows:
             continue
         anchor, doc, place = (np.asarray(batch[x]) for x in ("anchor", "doc", "place"))
         opening = anchor[0] if opening is None else opening
-        ends = np.frombuffer(batch["windows"].buffers()[1], np.int32)[batch["windows"].offset:][: len(doc) + 1] // 4
-        window = np.frombuffer(batch["windows"].buffers()[2], np.uint32)[ends[0] : ends[-1]]
+        ends = np.frombuffer(batch["windows"].buffers()[1], np.int32)[batch["windows"].offset:][: len(doc) + 1] // 8
+        window = np.frombuffer(batch["windows"].buffers()[2], np.uint64)[ends[0] : ends[-1]]
         group = np.cumsum(np.diff(anchor, prepend=anchor[0]) != 0)
         # An anchor that occurs once has nothing to compare, unless it may go on elsewhere.
         shared = (np.bincount(group) > 1)[group] | (group == 0) | (group == group[-1])
@@ -91,7 +91,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = shared[row]
         row, bit, window = row[used], bit[used], window[used]
         before = held[1:] if held[0] == anchor[0] else tuple(x[:0] for x in held[1:])
-        key = np.concatenate([before[0].astype(np.int64), (group[row] << 32) | window])
+        # Equal windows have equal anchors, so their hashes can be compared across anchors.
+        key, groups = np.concatenate([before[0], window]), np.concatenate([np.zeros(len(before[0]), np.int64), group[row]])
         docs, places = np.concatenate([before[1], doc[row]]), np.concatenate([before[2], place[row]])
         bits = np.concatenate([before[3], bit])
         _, first, which = np.unique(key, return_index=True, return_inverse=True)
@@ -103,11 +104,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(place[hit]), pa.array(mask[hit]), none, none],
                                          names=names)
         if anchor[0] == opening:
-            own = np.flatnonzero(new & (key >> 32 == 0))
+            own = np.flatnonzero(new & (groups == 0))
             own = own[own >= len(before[0])]
-            yield undecided(opening, key[own] & 0xFFFFFFFF, docs[own], places[own], bits[own])
-        last = first[key[first] >> 32 == group[-1]]
-        held = (anchor[-1], (key[last] & 0xFFFFFFFF).astype(np.uint32), docs[last], places[last], bits[last])
+            yield undecided(opening, key[own], docs[own], places[own], bits[own])
+        last = first[groups[first] == group[-1]]
+        held = (anchor[-1], key[last], docs[last], places[last], bits[last])
     if held[0] is not None and held[0] != opening:
         yield undecided(*held)
 

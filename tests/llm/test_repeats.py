@@ -2,9 +2,12 @@
 
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from replylake.llm import queries, repeats
+from replylake.llm.words import WordHasher
 from tests.conftest import tables
 from tests.llm.cases import documents, given, odd_texts, rows
 
@@ -62,3 +65,16 @@ def test_repeated_rows_and_ids(spark):
 
 def test_empty_table(spark):
     assert repeats.cut_repeats(documents(spark, [])).count() == 0
+
+
+def test_windows_with_half_their_hash_in_common_differ(spark):
+    """Lines that differ in one word only, chosen so that their hashes agree in the upper 32 bits."""
+    passage = " ".join(f"w{i}" for i in range(19))
+    texts = [f"x{i} {passage}" for i in range(300_000)]
+    hasher = WordHasher()
+    words = hasher(pa.array(texts))
+    upper = hasher.spans(words.hashes, words.first[:-1], words.first[1:]) >> np.uint64(32)
+    _, which, times = np.unique(upper, return_inverse=True, return_counts=True)
+    alike = [texts[i] for i in np.flatnonzero(times[which] > 1)]
+    assert len(alike) > 4
+    assert rows(repeats.cut_repeats(documents(spark, alike))) == {i: (20, 0, x) for i, x in enumerate(alike)}
