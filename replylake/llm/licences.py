@@ -5,6 +5,9 @@ different words. Words are ordered by how many documents hold them, rarest first
 sets that share enough words must share one among their first few in that order (prefix
 filter), the block must be long enough (length filter), and the words after the shared one
 must suffice (positional filter); only pairs that pass all three are compared in full.
+
+Some statements differ in one word. A template gives no label where a better match has all
+the words that it found.
 """
 
 from __future__ import annotations
@@ -66,7 +69,8 @@ def _templates(docs: DataFrame, templates: dict[str, str], containment: float) -
 
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every pair of a line and a template it contains: the document's ``doc_id`` and ``text_hash``,
+    """Every pair of a line and a template it contains, unless a better match there (a higher
+    score, or as high with more words) has all the words found of it: the document's ``doc_id`` and ``text_hash``,
     ``line`` (from 0), ``label`` and ``score``, the share of the template's words in the line."""
     # One row per template: as small as the list given.
     table = stored(_templates(docs, templates, containment), "templates")
@@ -88,9 +92,16 @@ def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, cont
     own = own.select("*", F.posexplode(F.slice("wanted", 1, F.size("wanted") - F.col("need") + 1)).alias("from", "word"))
     rest = F.least(F.size("words") - F.col("at"), F.size("wanted") - F.col("from"))
     pairs = found.join(F.broadcast(own), "word").where((F.size("words") >= F.col("need")) & (rest >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "wanted"))
-    return pairs.where(shared >= F.col("need")).select(
-        "doc_id", "text_hash", "line", "label", (shared / F.size("wanted")).alias("score")).distinct()
+    pairs = pairs.withColumn("shared", F.array_intersect("words", "wanted")).where(F.size("shared") >= F.col("need"))
+    match = F.struct((F.size("shared") / F.size("wanted")).alias("score"), F.size("wanted").alias("size"), "shared", "label")
+    matches = pairs.groupBy("doc_id", "text_hash", "line").agg(F.collect_set(match).alias("matches"))
+
+    def beaten(x: Column) -> Column:
+        return F.exists("matches", lambda y: (F.struct(y["score"], y["size"]) > F.struct(x["score"], x["size"]))
+                        & (F.size(F.array_except(x["shared"], y["shared"])) == 0))
+
+    return matches.select("doc_id", "text_hash", "line", F.inline(F.filter("matches", lambda x: ~beaten(x)))).select(
+        "doc_id", "text_hash", "line", "label", "score").distinct()
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
