@@ -1,7 +1,8 @@
 """Licence scans: an exact set-similarity join of text blocks with licence templates.
 
-A block (a line) matches a template if it holds at least ``CONTAINMENT`` of the template's
-different words. Words are ordered by how many documents hold them, rarest first. Two
+A text matches a template if a run of its words, twice as long as the template but at least
+``RUN`` words, holds at least ``CONTAINMENT`` of the template's different words, however they
+are spread over lines. Blocks overlap so that each run lies whole in one of them. Words are ordered by how many documents hold them, rarest first. Two
 sets that share enough words must share one among their first few in that order (prefix
 filter), the block must be long enough (length filter), and the words after the shared one
 must suffice (positional filter); only pairs that pass all three are compared in full.
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from replylake.session import stored
 
 CONTAINMENT = 0.8
+RUN = 16  # about a line of prose
 OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = OTHER.replace("[", "[^", 1) + "+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,7 +57,8 @@ def _count(text: Column) -> Column:
 
 
 def _templates(docs: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """A row for each template: ``label``, its words rarest first, and how many must be found."""
+    """A row for each template: ``label``, its words rarest first, how many must be found, and
+    in how long a run of words (``reach``)."""
     given = docs.sparkSession.range(1).select(F.inline(F.array(*(
         F.struct(F.lit(text).alias("statement"), F.lit(label).alias("label")) for text, label in templates.items()))))
     given = given.select("label", "statement", F.explode(F.array_distinct(_words(F.col("statement")))).alias("word"))
@@ -65,13 +68,14 @@ def _templates(docs: DataFrame, templates: dict[str, str], containment: float) -
     ranked = given.join(F.broadcast(frequency), "word", "left").withColumn("ranked", F.struct(
         F.coalesce("count", F.lit(0)).alias("count"), "word"))
     return ranked.groupBy("statement", "label").agg(F.sort_array(F.collect_list("ranked")).alias("ranked")).select(
-        "label", "ranked", F.ceil(F.size("ranked") * F.lit(containment) - 1e-9).cast("int").alias("need"))
+        "label", "ranked", F.ceil(F.size("ranked") * F.lit(containment) - 1e-9).cast("int").alias("need"),
+        F.greatest(2 * F.size(_words(F.col("statement"))), F.lit(RUN)).alias("reach"))
 
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every pair of a line and a template it contains, unless a better match there (a higher
+    """Every pair of a block and a template it contains, unless a better match there (a higher
     score, or as high with more words) has all the words found of it: the document's ``doc_id`` and ``text_hash``,
-    ``line`` (from 0), ``label`` and ``score``, the share of the template's words in the line."""
+    ``block`` (from 0), ``label`` and ``score``, the largest share of the template's words in a run."""
     # One row per template: as small as the list given.
     table = stored(_templates(docs, templates, containment), "templates")
     rows = table.collect()
@@ -80,28 +84,41 @@ def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, cont
     firsts = sorted({x["word"] for row in rows for x in row["ranked"][: len(row["ranked"]) - row["need"] + 1]})
     least = min((row["need"] for row in rows), default=0)
 
+    step = max((row["reach"] for row in rows), default=1)
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step))
+        return F.transform(starts, lambda i: F.slice(words, i + 1, F.lit(2 * step)))
+
+    starts = F.col("text").rlike(rf"(?i)(?<!{WORD[:-1]})(?:{'|'.join(firsts)})(?!{WORD[:-1]})")
+    # The words are a variable of the outer function, so that they are taken from the text once.
+    blocks = docs.where(starts).select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(
+        F.transform(F.array(_words(F.col("text"))), cut)[0]).alias("block", "all"))
     # The first argument sets the order, so the words of a block come rarest first.
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    starts = F.col("block").rlike(rf"(?i)(?<!{WORD[:-1]})(?:{'|'.join(firsts)})(?!{WORD[:-1]})")
-    blocks = lines.where(starts).withColumn("words", F.array_intersect(ordered, _words(F.col("block")))).drop("block")
+    blocks = blocks.withColumn("words", F.array_intersect(ordered, "all"))
     blocks = blocks.where(F.size("words") >= least)
     prefix = F.slice("words", 1, F.size("words") - least + 1)
     found = blocks.select("*", F.posexplode(prefix).alias("at", "word"))
 
-    own = table.select("label", "need", F.col("ranked.word").alias("wanted"))
+    own = table.select("label", "need", "reach", F.col("ranked.word").alias("wanted"))
     own = own.select("*", F.posexplode(F.slice("wanted", 1, F.size("wanted") - F.col("need") + 1)).alias("from", "word"))
     rest = F.least(F.size("words") - F.col("at"), F.size("wanted") - F.col("from"))
     pairs = found.join(F.broadcast(own), "word").where((F.size("words") >= F.col("need")) & (rest >= F.col("need")))
-    pairs = pairs.withColumn("shared", F.array_intersect("words", "wanted")).where(F.size("shared") >= F.col("need"))
+    pairs = pairs.where(F.size(F.array_intersect("words", "wanted")) >= F.col("need")).drop("at", "from", "word", "words").distinct()
+    # The best run can begin with a word of the template.
+    begins = F.filter(F.sequence(F.lit(1), F.size("all")), lambda i: F.array_contains("wanted", F.get("all", i - 1)))
+    runs = F.transform(begins, lambda i: F.sort_array(F.array_intersect("wanted", F.slice("all", i, F.col("reach")))))
+    best = F.array_max(F.transform(runs, lambda x: F.struct(F.size(x).alias("n"), x.alias("words"))))["words"]
+    pairs = pairs.withColumn("shared", best).where(F.size("shared") >= F.col("need"))
     match = F.struct((F.size("shared") / F.size("wanted")).alias("score"), F.size("wanted").alias("size"), "shared", "label")
-    matches = pairs.groupBy("doc_id", "text_hash", "line").agg(F.collect_set(match).alias("matches"))
+    matches = pairs.groupBy("doc_id", "text_hash", "block").agg(F.collect_set(match).alias("matches"))
 
     def beaten(x: Column) -> Column:
         return F.exists("matches", lambda y: (F.struct(y["score"], y["size"]) > F.struct(x["score"], x["size"]))
                         & (F.size(F.array_except(x["shared"], y["shared"])) == 0))
 
-    return matches.select("doc_id", "text_hash", "line", F.inline(F.filter("matches", lambda x: ~beaten(x)))).select(
-        "doc_id", "text_hash", "line", "label", "score").distinct()
+    return matches.select("doc_id", "text_hash", "block", F.inline(F.filter("matches", lambda x: ~beaten(x)))).select(
+        "doc_id", "text_hash", "block", "label", "score").distinct()
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
