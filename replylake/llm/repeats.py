@@ -11,7 +11,6 @@ ever formed: a window is compared with its first occurrence only.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -26,12 +25,12 @@ WINDOW = 20
 GRAM = 8
 CHOICES = WINDOW - GRAM + 1  # sequences a window chooses from; 16 at most fit the code below
 NO_ID = -(1 << 63)
-PLACED = "doc bigint, place bigint"
+PLACED = "doc bigint, hash bigint, place int"
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows with the same anchor: its hash, the document, the run's
-    first window (below the text's checksum), and each window's hash."""
+    """One row for each run of windows with the same anchor: its hash, the document, the
+    hash of its text, the run's first window, and each window's hash."""
     hasher = WordHasher()
     for batch in batches:
         for begin, stop in slices(batch["text"]):
@@ -53,33 +52,32 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = hasher.spans(words.hashes, whole, whole + WINDOW)
             run = np.flatnonzero(np.diff(anchor[whole], prepend=-1))
             first = whole[run]
-            sums = np.array([zlib.crc32((x or "").encode()) for x in texts.to_pylist()], np.uint32).view(np.int32)
-            place = (sums[row[first]].astype(np.int64) << 32) | (first - words.first[row[first]])
+            place = (first - words.first[row[first]]).astype(np.int32)
             ends = np.append(run, len(whole)).astype(np.int32) * 8
             yield pa.RecordBatch.from_arrays([
                 pa.array(grams[anchor[first]].view(np.int64)),
-                batch["doc"].slice(begin, stop - begin).take(pa.array(row[first])),
+                *(batch[x].slice(begin, stop - begin).take(pa.array(row[first])) for x in ("doc", "hash")),
                 pa.array(place),
                 pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(ends), pa.py_buffer(windows)]),
-            ], names=["anchor", "doc", "place", "windows"])
+            ], names=["anchor", "doc", "hash", "place", "windows"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by anchor, document and place: the windows that occur earlier, as a bit
     for each window of a run. The first and last anchor of a partition may go on in its
     neighbours; their first windows are returned for comparison, with anchor and window."""
-    names = ["doc", "place", "mask", "anchor", "window"]
+    names = ["doc", "hash", "place", "mask", "anchor", "window"]
     opening = None
-    held: tuple = (None, *(np.zeros(0, x) for x in (np.uint64, np.int64, np.int64, np.int64)))
+    held: tuple = (None, *(np.zeros(0, x) for x in (np.uint64, np.int64, np.int64, np.int32, np.int64)))
 
-    def undecided(anchor: int, window: np.ndarray, doc: np.ndarray, place: np.ndarray, bit: np.ndarray):
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(bit), pa.array(
-            np.full(len(doc), anchor)), pa.array(window.view(np.int64))], names=names)
+    def undecided(anchor: int, window: np.ndarray, *placed: np.ndarray):
+        return pa.RecordBatch.from_arrays([*map(pa.array, placed), pa.array(
+            np.full(len(window), anchor)), pa.array(window.view(np.int64))], names=names)
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, doc, place = (np.asarray(batch[x]) for x in ("anchor", "doc", "place"))
+        anchor, doc, text, place = (np.asarray(batch[x]) for x in ("anchor", "doc", "hash", "place"))
         opening = anchor[0] if opening is None else opening
         ends = np.frombuffer(batch["windows"].buffers()[1], np.int32)[batch["windows"].offset:][: len(doc) + 1] // 8
         window = np.frombuffer(batch["windows"].buffers()[2], np.uint64)[ends[0] : ends[-1]]
@@ -93,22 +91,21 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = held[1:] if held[0] == anchor[0] else tuple(x[:0] for x in held[1:])
         # Equal windows have equal anchors, so their hashes can be compared across anchors.
         key, groups = np.concatenate([before[0], window]), np.concatenate([np.zeros(len(before[0]), np.int64), group[row]])
-        docs, places = np.concatenate([before[1], doc[row]]), np.concatenate([before[2], place[row]])
-        bits = np.concatenate([before[3], bit])
+        docs, texts, places, bits = (np.concatenate(x) for x in zip(
+            before[1:], (doc[row], text[row], place[row], bit), strict=True))
         _, first, which = np.unique(key, return_index=True, return_inverse=True)
-        new = (docs == docs[first][which]) & (places == places[first][which])
+        new = np.logical_and.reduce([x == x[first][which] for x in (docs, texts, places)])
         old = ~new[len(before[0]):]
         mask = np.bincount(row[old], bit[old], len(doc)).astype(np.int64)
         hit = np.flatnonzero(mask)
         none = pa.nulls(len(hit), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(place[hit]), pa.array(mask[hit]), none, none],
-                                         names=names)
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[hit]) for x in (doc, text, place, mask)), none, none], names=names)
         if anchor[0] == opening:
             own = np.flatnonzero(new & (groups == 0))
             own = own[own >= len(before[0])]
-            yield undecided(opening, key[own], docs[own], places[own], bits[own])
+            yield undecided(opening, key[own], docs[own], texts[own], places[own], bits[own])
         last = first[groups[first] == group[-1]]
-        held = (anchor[-1], key[last], docs[last], places[last], bits[last])
+        held = (anchor[-1], key[last], docs[last], texts[last], places[last], bits[last])
     if held[0] is not None and held[0] != opening:
         yield undecided(*held)
 
@@ -123,9 +120,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = data.split()
                 if places:
                     places, masks = np.array(places), np.array(masks)
-                    own = places >> 32 == np.uint32(zlib.crc32(data)).view(np.int32)
-                    starts = (places[own] & 0xFFFFFFFF)[:, None] + np.arange(CHOICES)
-                    starts = starts[masks[own][:, None] >> np.arange(CHOICES) & 1 == 1]
+                    starts = places[:, None] + np.arange(CHOICES)
+                    starts = starts[masks[:, None] >> np.arange(CHOICES) & 1 == 1]
                     change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(
                         starts + WINDOW, minlength=len(words) + 1)
                     keep = np.cumsum(change[:-1]) == 0
@@ -151,21 +147,23 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` (kept words joined
     by one space). Words are separated by ASCII white space. A null text has no words; a
     null id comes before all others. Equal rows count as one document and do not cut each
-    other; different texts under one id are ordered by their checksum.
+    other; different texts under one id are ordered by their hash.
     """
-    docs = docs.select("doc_id", "text")
-    anchors = docs.select(_order(F.col("doc_id")).alias("doc"), "text").mapInArrow(
+    docs = docs.select("doc_id", "text", _order(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("hash"))
+    anchors = docs.select("doc", "hash", "text").mapInArrow(
         _anchors, f"anchor bigint, {PLACED}, windows binary")
     # Sorted by document below the anchor, so that a frequent anchor spreads over many tasks.
-    by = ["anchor", "doc", "place"]
+    by = ["anchor", "doc", "hash", "place"]
     found = stored(anchors.repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(
         _repeated, f"{PLACED}, mask bigint, anchor bigint, window bigint"), "repeats")
     undecided = found.where(F.col("anchor").isNotNull())
-    first = undecided.groupBy("anchor", "window").agg(F.min(F.struct("doc", "place")).alias("first"))
-    late = undecided.join(first, ["anchor", "window"]).where(F.struct("doc", "place") > F.col("first"))
-    hits = (found.where(F.col("anchor").isNull()).select("doc", "place", "mask")
-            .unionByName(late.select("doc", "place", "mask"))
-            .groupBy("doc").agg(F.collect_list("place").alias("places"), F.collect_list("mask").alias("masks")))
-    return (docs.join(hits, _order(docs["doc_id"]) == hits["doc"], "left")
+    first = undecided.groupBy("anchor", "window").agg(F.min(F.struct("doc", "hash", "place")).alias("first"))
+    late = undecided.join(first, ["anchor", "window"]).where(F.struct("doc", "hash", "place") > F.col("first"))
+    hits = (found.where(F.col("anchor").isNull()).select("doc", "hash", "place", "mask")
+            .unionByName(late.select("doc", "hash", "place", "mask"))
+            # Equal rows have equal places: one of each is enough for all of them.
+            .groupBy("doc", "hash", "place").agg(F.bit_or("mask").alias("mask"))
+            .groupBy("doc", "hash").agg(F.collect_list("place").alias("places"), F.collect_list("mask").alias("masks")))
+    return (docs.join(hits, ["doc", "hash"], "left")
             .select("doc_id", "text", "places", "masks")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))

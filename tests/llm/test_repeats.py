@@ -1,5 +1,7 @@
 """Repeated passages against a search that compares every window of every text."""
 
+import random
+import zlib
 from hashlib import sha256
 
 import numpy as np
@@ -78,3 +80,16 @@ def test_windows_with_half_their_hash_in_common_differ(spark):
     alike = [texts[i] for i in np.flatnonzero(times[which] > 1)]
     assert len(alike) > 4
     assert rows(repeats.cut_repeats(documents(spark, alike))) == {i: (20, 0, x) for i, x in enumerate(alike)}
+
+
+def test_rows_without_id_are_told_apart_by_their_text(spark):
+    """Made-up texts with one passage, in pairs with equal CRC-32: all but one lose it."""
+    rng, passage = random.Random(4), " ".join(f"w{i}" for i in range(30))
+    seen, alike = {}, []
+    for _ in range(300_000):
+        text = f"{rng.getrandbits(64):016x} {passage}"
+        other = seen.setdefault(zlib.crc32(text.encode()), text)
+        alike += [other, text] if other != text else []
+    assert alike
+    got = repeats.cut_repeats(documents(spark, alike, [None] * len(alike))).select("n_removed").collect()
+    assert sorted(x[0] for x in got) == [0] + [30] * (len(alike) - 1)
