@@ -1,19 +1,21 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering.
 
-The 64 bits of a fingerprint form a ring of three segments. If two fingerprints differ in
-at most two bits, some segment is equal and the chain of it and the next one differs in at
-most one bit (each chain stays within its proportional share of the two bits). So only
-fingerprints with a partner on such a chain reach the full Hamming check.
-
-Groups are never expanded into pairs. Equal fingerprints are one node. On a chain,
-fingerprints meet on keys that hold the equal segment and the next one with one bit
-masked. In the full check they meet on the values one bit away from them: two
-fingerprints share such a value exactly if they differ in at most two bits.
+The 64 bits of a fingerprint form a ring of six segments. If two fingerprints differ in at
+most two bits, some chain of five consecutive segments stays within its proportional
+share of them all along: no difference in the first two segments, one at most in all five.
+Four segments of that chain are therefore equal, and fingerprints meet on these: every
+fingerprint has the same 15 keys, however many others there are. Only those that share a
+key with another one reach the full Hamming check.
+
+Groups are never expanded into pairs. Equal fingerprints are one node. In the full check
+fingerprints meet on the values one bit away from them: two fingerprints share such a
+value exactly if they differ in at most two bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from replylake.operators.graph import connected_components
 from replylake.session import stored
 
 MAX_BITS = 2
-SEGMENTS = ((0, 21), (21, 42), (42, 64))
+SEGMENTS = ((0, 11), (11, 22), (22, 33), (33, 44), (44, 54), (54, 64))
 UPPER = bytes(range(65, 91)), bytes(range(97, 123))
 
 
@@ -70,36 +72,28 @@ def _mask(start: int, end: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _flips(start: int, end: int) -> Column:
-    return F.array(*(F.lit(_mask(i, i + 1)) for i in range(start, end)))
-
-
-def _with_partner(nodes: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key also occurs with another fingerprint."""
-    shared = nodes.groupBy(*key).agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    return nodes.join(shared.select(*key), key, "left_semi")
+def _chain_keys() -> list[int]:
+    """Masks of the segments that are equal on a chain: its first two and two of the next three."""
+    ring = [_mask(*x) for x in SEGMENTS]
+    keys = set()
+    for start in range(len(ring)):
+        first, second, *later = (ring[(start + i) % len(ring)] for i in range(5))
+        keys |= {first | second | a | b for a, b in combinations(later, 2)}
+    return sorted(keys)
 
 
 def links(fps: DataFrame) -> DataFrame:
     """Edges (``src``, ``dst``) that connect exactly the distinct fingerprints ``fp`` which chains
     of differences of at most ``MAX_BITS`` bits connect."""
-    edges = None
-    for i, (start, end) in enumerate(SEGMENTS):
-        following = SEGMENTS[(i + 1) % len(SEGMENTS)]
-        equal = F.col("fp").bitwiseAND(F.lit(_mask(start, end)))
-        chained = _with_partner(fps.withColumn("equal", equal), ["equal"])
-        masked = F.explode(_flips(*following)).alias("bit")
-        chained = chained.select("fp", "equal", masked).withColumn(
-            "next", F.col("fp").bitwiseOR(F.col("bit")).bitwiseAND(F.lit(_mask(*following))))
-        chained = _with_partner(chained, ["equal", "bit", "next"]).select("fp").distinct()
-        # The full check: differences can only lie outside the equal segment.
-        others = F.concat(F.array(F.lit(0).cast("long")), *(_flips(*x) for x in SEGMENTS if x != (start, end)))
-        near = chained.select("fp", F.explode(others).alias("flip")).select(
-            "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value"))
-        lowest = near.groupBy("value").agg(F.min("fp").alias("dst"), F.max("fp").alias("high")).where("dst < high")
-        found = near.join(lowest, "value").where("fp > dst").select(F.col("fp").alias("src"), "dst")
-        edges = found if edges is None else edges.unionByName(found)
-    return edges.distinct()
+    keys = F.array(*(F.col("fp").bitwiseAND(F.lit(x)) for x in _chain_keys()))
+    keyed = fps.select("fp", F.posexplode(keys).alias("chain", "equal"))
+    shared = keyed.groupBy("chain", "equal").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
+    chained = keyed.join(shared.select("chain", "equal"), ["chain", "equal"], "left_semi").select("fp").distinct()
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(_mask(i, i + 1)) for i in range(64)))
+    near = stored(chained.select("fp", F.explode(flips).alias("flip")).select(
+        "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value")), "near")
+    lowest = near.groupBy("value").agg(F.min("fp").alias("dst"), F.max("fp").alias("high")).where("dst < high")
+    return near.join(lowest, "value").where("fp > dst").select(F.col("fp").alias("src"), "dst").distinct()
 
 
 def near_copies(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), shingle: int = 3) -> DataFrame:
