@@ -6,11 +6,13 @@ Each function takes (spark, tables_dir) and covers the whole table it reads.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from replylake.llm.disclosure import KINDS, find_personal_data
 from replylake.llm.licences import scan_licences
+from replylake.llm.manifest import manifest
 from replylake.llm.mixing import mix_sources
 from replylake.llm.near_copies import near_copies
 from replylake.llm.neighbours import nearest
@@ -97,3 +99,15 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     return mix_sources(_documents(spark, tables_dir)).select("row.doc_id", "mixed.*")
+
+
+def tampered_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of the documents, proven with A-Z of every fifth text (by the checksum of
+    its id) in lower case."""
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    return manifest(docs, {"text": lower}, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A root hash of all documents, and a proof for each that shows whether its text changed."""
+    return tampered_manifest(_documents(spark, tables_dir))
