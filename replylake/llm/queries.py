@@ -16,6 +16,7 @@ from replylake.llm.manifest import manifest
 from replylake.llm.mixing import mix_sources
 from replylake.llm.near_copies import near_copies
 from replylake.llm.neighbours import nearest
+from replylake.llm.phrases import collocations
 from replylake.llm.pieces import encode_and_decode
 from replylake.llm.quality import judge_quality
 from replylake.llm.repeats import cut_repeats
@@ -111,3 +112,8 @@ def tampered_manifest(docs: DataFrame) -> DataFrame:
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A root hash of all documents, and a proof for each that shows whether its text changed."""
     return tampered_manifest(_documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together far more often than chance has it."""
+    return collocations(_documents(spark, tables_dir))
