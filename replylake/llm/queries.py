@@ -20,6 +20,7 @@ from replylake.llm.phrases import collocations
 from replylake.llm.pieces import encode_and_decode
 from replylake.llm.quality import judge_quality
 from replylake.llm.repeats import cut_repeats
+from replylake.llm.toxicity import toxicity
 from replylake.llm.url_rules import judge_urls, site_rule
 
 SITE_RULES = (
@@ -117,3 +118,10 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's phrases whose words stand together far more often than chance has it."""
     return collocations(_documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from two thirds of the labels (by the checksum
+    of the document's id); the others can test it."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return toxicity(_documents(spark, tables_dir), labels, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
