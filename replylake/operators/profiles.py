@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from replylake.functions import typed
 from replylake.functions.schema import LEAF_COLUMNS
 from replylake.operators.aggregates import count_if, normalized_response, venues_by
-from replylake.operators.latest import latest_per_rsvp, ranked
+from replylake.operators.latest import STATE_COLUMNS, latest_per_rsvp, ranked
 from replylake.operators.quantiles import exact_quantiles
 from replylake.operators.sketches import distinct_sketches, estimate
 from replylake.operators.topk import top_k
@@ -211,16 +211,14 @@ def shared_group_names(df: DataFrame) -> DataFrame:
             .where(F.size("group_ids") >= 2))
 
 
-LATEST_EXTRA = ["group_lat", "group_lon"]
-
-
 def latest_rsvp_per_id(df: DataFrame) -> DataFrame:
     return latest_per_rsvp(df)
 
 
 def group_responses_latest(df: DataFrame) -> DataFrame:
-    """Current answers per group name and place: one latest version per rsvp_id."""
-    latest = latest_per_rsvp(df, extra=LATEST_EXTRA)
+    """Current answers per group name and place: one latest version per rsvp_id. Versions that
+    rank equal can name different places, so all remaining columns decide between them."""
+    latest = latest_per_rsvp(df, extra=[c for c in df.columns if c not in STATE_COLUMNS])
     keys = ["group_name", "group_country", "group_city", "group_lat", "group_lon", "response"]
     return latest.groupBy(*keys).agg(F.count("response").alias("people"))
 

@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--brokers", required=True)
     p.add_argument("--topic", required=True)
     p.add_argument("--start-day")
+    p.add_argument("--end-day", help="last day to replace, such as yesterday beside a running stream")
     p.add_argument("--partitions", type=int, default=0, help="partitions of the topic, to name the empty ones too")
     p.add_argument("--replace", choices=["days", "all"], default="days")
     job("backfill-processed", "parse the whole raw table").add_argument("--replace", choices=["days", "all"],
@@ -87,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit(1)
     elif args.job == "backfill-raw":
         offsets = daily.backfill_raw(spark, read_topic(spark, args.brokers, args.topic), paths["raw"],
-                                     start_day=args.start_day, replace=args.replace)
+                                     start_day=args.start_day, replace=args.replace, end_day=args.end_day)
         print(starting_offsets_json(offsets, args.topic, args.partitions))
     elif args.job == "backfill-processed":
         daily.backfill_processed(spark, paths["raw"], paths["processed"], replace=args.replace)

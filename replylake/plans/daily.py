@@ -28,17 +28,22 @@ AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start_day: str | None = None,
-                 replace: str = "days") -> DataFrame:
+                 replace: str = "days", end_day: str | None = None) -> DataFrame:
     """Rebuild raw days from a bounded read of the log, filed by message day.
 
     ``replace="days"`` replaces whole the days present (stream batch folders included)
     and keeps the others; ``"all"`` replaces the whole table. Records before
-    ``start_day`` (e.g. the partial oldest day of the log) are not written.
+    ``start_day`` (e.g. the partial oldest day of the log) or after ``end_day`` are not written.
     Returns the handover offsets: where a stream should start to continue the backfill.
-    They are fixed before writing (one row per topic partition, so the table is small and
+
+    The offsets are fixed before writing (one row per topic partition, so the table is small and
     is broadcast), and only records below them are written, so records that reach the
-    topic while the backfill runs are left to the stream, not lost or doubled.
+    topic while the backfill runs are left to the stream. An archiving stream can run
+    meanwhile: if it has written into a covered day since the offsets were fixed, nothing is
+    replaced and :class:`~replylake.sources.lake.DayChanged` is raised; batches it writes
+    from then on stay in their days, without the records that the backfill holds.
     """
+    before = lake.day_batches(spark, raw_root)
     found = handover_offsets(envelopes).collect()
     offsets = spark.createDataFrame(found, "topic string, partition int, first_offset bigint, "
                                            "next_offset bigint, records bigint")
@@ -48,16 +53,24 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
     rows = to_raw(envelopes, day_from="message")
     if start_day:
         rows = rows.where(F.col("date") >= F.lit(start_day).cast("date"))
+    if end_day:
+        rows = rows.where(F.col("date") <= F.lit(end_day).cast("date"))
+    if replace not in ("days", "all"):
+        raise ValueError("replace must be 'days' or 'all'")
     lake.recover(spark, raw_root)
     run = lake.stage(rows.withColumn("batch", F.lit("backfill")), raw_root)
+    days = lake.staged_days(spark, raw_root, run)
+    lake.cover(spark, raw_root, run, days, [(x["topic"], x["partition"], x["next_offset"]) for x in found])
+    try:
+        lake.hold(spark, raw_root, run, before)
+    except lake.DayChanged:
+        lake.uncover(spark, raw_root, run)
+        raise
     if replace == "all":
-        keep = set(lake.staged_days(spark, raw_root, run))
         for d in fs.list_dirs(spark, raw_root):
-            if d.startswith("date=") and d.split("=", 1)[1] not in keep:
+            if d.startswith("date=") and d.split("=", 1)[1] not in days:
                 fs.rename(spark, f"{raw_root.rstrip('/')}/{d}", f"{raw_root.rstrip('/')}/_trash/{run}/{d}")
-    elif replace != "days":
-        raise ValueError("replace must be 'days' or 'all'")
-    for d in lake.staged_days(spark, raw_root, run):
+    for d in days:
         lake.mark_merged(spark, raw_root, d)
     lake.mark_ready(spark, raw_root, run)
     lake.swap_days(spark, raw_root, run)

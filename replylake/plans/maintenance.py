@@ -24,8 +24,7 @@ class DayStillOpen(RuntimeError):
     """The day can still receive stream batches and must not be compacted yet."""
 
 
-class DayChanged(RuntimeError):
-    """New batch folders reached the day while it was being compacted; run again."""
+DayChanged = lake.DayChanged
 
 
 def compaction_files(spark: SparkSession, raw_root: str, day: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -51,7 +50,7 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     if dt.date.fromisoformat(d) > today - dt.timedelta(days=min_age_days):
         raise DayStillOpen(f"{d} may still receive stream batches")
     day_dir = f"{raw_root.rstrip('/')}/date={d}"
-    batches_before = fs.list_dirs(spark, day_dir)
+    batches_before = lake.day_batches(spark, raw_root, [d])
     source = lake.read_day(spark, raw_root, d, raw=True)
     expected = source.count()
     files_before = fs.count_files(spark, day_dir)
@@ -66,10 +65,7 @@ def compact_day(spark: SparkSession, raw_root: str, day: dt.date | str, files: i
     if got != expected:
         fs.delete(spark, f"{raw_root.rstrip('/')}/_staging/{run}")
         raise RuntimeError(f"staged {got} rows for {d}, expected {expected}")
-    if fs.list_dirs(spark, day_dir) != batches_before:
-        fs.delete(spark, f"{raw_root.rstrip('/')}/_staging/{run}")
-        raise DayChanged(f"{d} received new batches during compaction")
-    fs.write_text(spark, f"{raw_root.rstrip('/')}/_staging/{run}/{lake.HELD}", "\n".join(batches_before))
+    lake.hold(spark, raw_root, run, batches_before)
     lake.mark_merged(spark, raw_root, d)
     lake.mark_ready(spark, raw_root, run)
     if fail_after == "ready":

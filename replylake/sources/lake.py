@@ -7,6 +7,7 @@ Layout under a lake root::
     aggregates/<name>/date=D
     <table>/_staging, <table>/_trash   work folders (ignored by readers: leading '_')
     <table>/_merged/<batch>/date=D     stream batches whose rows other folders now hold
+    <table>/_covered/<run>             records of the log that a backfill has written
 
 Every writer of raw and processed rows adds the ``batch`` level, so a replayed stream
 batch overwrites its own folder instead of appending twice, and readers drop the column. Whole days are
@@ -16,6 +17,7 @@ replaced by writing them to staging first and then swapping folders (:func:`swap
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -125,9 +127,64 @@ def staged_days(spark: SparkSession, root: str, run: str) -> list[str]:
 DONE = "_DONE"
 # Days that a run replaces even if it has no rows for them.
 DAYS = "_DAYS"
-# Batch folders whose rows a run holds; others found in a day stay in it.
+# Batch folders (date=D/batch=B) whose rows a run holds; others found in a day stay in it.
 HELD = "_HELD"
 MERGED = "_merged"
+COVERED = "_covered"
+
+
+class DayChanged(RuntimeError):
+    """New batch folders reached a day while a job was replacing it; run the job again."""
+
+
+def day_batches(spark: SparkSession, root: str, days: list[str] | None = None) -> set[str]:
+    """The batch folders (``date=D/batch=B``) of some days, or of all."""
+    folders = [f"date={d}" for d in days] if days is not None else [
+        d for d in fs.list_dirs(spark, root) if d.startswith("date=")]
+    return {f"{d}/{batch}" for d in folders for batch in fs.list_dirs(spark, f"{root.rstrip('/')}/{d}")}
+
+
+def hold(spark: SparkSession, root: str, run: str, before: set[str]) -> None:
+    """Check that the days which a run replaces still have the batches they had ``before`` it read
+    its input, or drop the run and raise :class:`DayChanged`. From here on, batches that
+    arrive stay in their day."""
+    days = staged_days(spark, root, run)
+    found = day_batches(spark, root, days)
+    changed = sorted({x.split("/")[0] for x in found ^ {x for x in before if x.split("/")[0].removeprefix("date=") in days}})
+    if changed:
+        fs.delete(spark, _staging(root, run))
+        raise DayChanged(f"{', '.join(changed)} received new batches while being replaced")
+    fs.write_text(spark, f"{_staging(root, run)}/{HELD}", "\n".join(sorted(found)))
+
+
+def cover(spark: SparkSession, root: str, run: str, days: list[str], offsets: list[tuple[str, int, int]]) -> None:
+    """Note that a run writes all of the days' records below the given offsets (topic,
+    partition, next offset), so that a stream which reaches them later leaves them out."""
+    fs.write_text(spark, f"{root.rstrip('/')}/{COVERED}/{run}", json.dumps({"days": days, "offsets": offsets}))
+
+
+def uncover(spark: SparkSession, root: str, run: str) -> None:
+    """Take back a note of :func:`cover` whose run has not replaced anything."""
+    fs.delete(spark, f"{root.rstrip('/')}/{COVERED}/{run}")
+
+
+def covered(spark: SparkSession, root: str) -> dict[str, dict]:
+    """What each run has noted with :func:`cover`."""
+    folder = f"{root.rstrip('/')}/{COVERED}"
+    notes = {run: fs.read_text(spark, f"{folder}/{run}") for run in fs.list_names(spark, folder)}
+    return {run: json.loads(note) for run, note in notes.items() if note}
+
+
+def without_covered(rows: DataFrame, notes: dict[str, dict]) -> DataFrame:
+    """Rows (with ``topic``, ``partition``, ``offset`` and ``date``) that none of the notes covers. These
+    hold one entry for each topic partition and day."""
+    found = [(*x, dt.date.fromisoformat(d)) for note in notes.values() for d in note["days"] for x in note["offsets"]]
+    if not found:
+        return rows
+    ends = rows.sparkSession.createDataFrame(found, "topic string, partition int, next long, date date")
+    ends = ends.groupBy("topic", "partition", "date").agg(F.max("next").alias("next"))
+    return rows.join(F.broadcast(ends), ["topic", "partition", "date"], "left").where(
+        "next IS NULL OR offset >= next").select(*rows.columns)
 
 
 def mark_merged(spark: SparkSession, root: str, day: str) -> None:
@@ -176,7 +233,7 @@ def swap_days(spark: SparkSession, root: str, run: str, own: bool = True) -> lis
             _move_in(spark, staged, target)
         if held is not None:
             for batch in fs.list_dirs(spark, old):
-                if batch not in held.split("\n") and not fs.exists(spark, f"{target}/{batch}"):
+                if f"date={d}/{batch}" not in held.split("\n") and not fs.exists(spark, f"{target}/{batch}"):
                     fs.rename(spark, f"{old}/{batch}", f"{target}/{batch}")
     if own:
         fs.delete(spark, _trash(root, run))
@@ -188,11 +245,15 @@ def swap_days(spark: SparkSession, root: str, run: str, own: bool = True) -> lis
 
 def replace_days(df: DataFrame, root: str, days: list[str], partition_by: tuple[str, ...] = ("date", "batch")) -> None:
     """Replace whole the days present in ``df`` and those in ``days``, which end up without
-    rows if ``df`` has none for them. Other days stay as they are."""
+    rows if ``df`` has none for them. Other days stay as they are. A stream that retries a
+    batch of a replaced day leaves that day out."""
     spark = df.sparkSession
     recover(spark, root)
     run = stage(df, root, partition_by)
     fs.write_text(spark, f"{_staging(root, run)}/{DAYS}", "\n".join(days))
+    if "batch" in partition_by:
+        for d in sorted({*days, *staged_days(spark, root, run)}):
+            mark_merged(spark, root, d)
     mark_ready(spark, root, run)
     swap_days(spark, root, run)
 

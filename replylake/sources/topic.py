@@ -71,11 +71,11 @@ def stream_files(spark: SparkSession, reader, path: str) -> DataFrame:
 
 
 def to_raw(envelopes: DataFrame, day_from: str = "load", clock: Column | None = None,
-           zone: str = "UTC") -> DataFrame:
+           zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
     """Envelope to raw row: ``value`` as text byte for byte, ``message_date`` from the log
     time, and ``date``, the directory day: the load day (``day_from="load"``) or the
     message day (``"message"``). Days are UTC days unless ``zone="session"``. Key, topic,
-    partition, offset and time of day are dropped."""
+    partition, offset and time of day are dropped, except for the columns in ``keep``."""
     msg_day = message_day(F.col("timestamp"), zone)
     if day_from == "message":
         day = msg_day
@@ -84,7 +84,7 @@ def to_raw(envelopes: DataFrame, day_from: str = "load", clock: Column | None =
     else:
         raise ValueError("day_from must be 'load' or 'message'")
     return envelopes.select(payload_text(F.col("value")).alias("value"),
-                            msg_day.alias("message_date"), day.alias("date"))
+                            msg_day.alias("message_date"), day.alias("date"), *keep)
 
 
 def handover_offsets(envelopes: DataFrame) -> DataFrame:

@@ -12,15 +12,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from replylake import fs
 from replylake.functions.payload import load_day
+from replylake.sources import lake
 from replylake.sources.topic import to_raw
 from replylake.streaming.sinks import batch_name, read_output, sink_id, start, write_batch
 
 REOPENED = "_reopened"
 
 
+PLACE = ("topic", "partition", "offset")
+
+
 def archive_rows(envelopes: DataFrame, day_from: str = "load", clock: Column | None = None) -> DataFrame:
-    return to_raw(envelopes, day_from=day_from, clock=clock).withColumn("load_date", load_day(clock))
+    return to_raw(envelopes, day_from=day_from, clock=clock, keep=PLACE).withColumn("load_date", load_day(clock))
+
+
+def _write_uncovered(rows: DataFrame, raw_root: str, batch: str) -> None:
+    """Write a batch without the records that backfills have written. If one notes its records
+    while the batch is written, the batch replaces itself."""
+    spark, notes = rows.sparkSession, None
+    while notes != (found := lake.covered(spark, raw_root)):
+        notes = found
+        # An earlier attempt may have left rows in days for which none remain.
+        for day in {d for note in notes.values() for d in note["days"]}:
+            fs.delete(spark, f"{raw_root.rstrip('/')}/date={day}/batch={batch}")
+        write_batch(lake.without_covered(rows, notes).drop(*PLACE), raw_root, batch)
 
 
 def start_ingest(envelopes: DataFrame, raw_root: str, checkpoint: str, day_from: str = "load",
@@ -32,7 +49,7 @@ def start_ingest(envelopes: DataFrame, raw_root: str, checkpoint: str, day_from:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(sid, batch_id)
-        write_batch(batch.drop("load_date"), raw_root, name)
+        _write_uncovered(batch.drop("load_date"), raw_root, name)
         if day_from == "message":
             reopened = (batch.where(F.col("date") < F.col("load_date"))
                         .select("date", "load_date").distinct())
