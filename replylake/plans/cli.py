@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import json
 
-from replylake.plans import daily, maintenance
+from replylake.plans import daily, erasure, maintenance
 from replylake.session import build_session
-from replylake.sources.feed import read_lines
+from replylake.sources.feed import read_lines, stream_blocks
 from replylake.sources.topic import read_topic, read_topic_stream, starting_offsets_json
 from replylake.streaming.ingest import start_ingest
-from replylake.streaming.relay import kafka_sender, start_relay
+from replylake.streaming.relay import kafka_sender, outbox_sender, start_relay
 
 
 def _paths(lake: str) -> dict[str, str]:
@@ -67,6 +67,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--brokers", required=True)
     p.add_argument("--topic", required=True)
     p.add_argument("--partitions", type=int, required=True, help="partitions of the topic")
+    p = job("relay-day", "publish, archive, parse and aggregate a landed relay day")
+    p.add_argument("--files", required=True, help="folder with the day's relay files")
+    p.add_argument("--topic", required=True)
+    p.add_argument("--day", required=True)
+    sent = p.add_mutually_exclusive_group(required=True)
+    sent.add_argument("--brokers")
+    sent.add_argument("--outbox", help="folder for the records instead of a broker")
+    p = job("erase-member", "erase one person's messages and replies")
+    p.add_argument("--member", type=int, required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"replylake-{args.job}")
@@ -99,8 +108,13 @@ def main(argv: list[str] | None = None) -> None:
         query = start_ingest(stream, paths["raw"], f"{paths['checkpoints']}/ingest-{args.day_from}",
                              day_from=args.day_from, every=args.every)
         query.awaitTermination()
+    elif args.job == "relay-day":
+        send = kafka_sender(args.brokers, args.topic) if args.brokers else outbox_sender(args.outbox)
+        print(json.dumps(daily.relay_day(read_lines(spark, args.files), send, args.topic, args.lake, args.day)))
+    elif args.job == "erase-member":
+        erasure.erase_member(spark, paths["raw"], paths["processed"], args.member).show(1000, truncate=False)
     elif args.job == "relay":
-        start_relay(read_lines(spark, args.files, streaming=True), kafka_sender(args.brokers, args.topic),
+        start_relay(stream_blocks(spark, args.files), kafka_sender(args.brokers, args.topic),
                     f"{paths['checkpoints']}/relay", args.topic, partitions=args.partitions).awaitTermination()
 
 

@@ -11,13 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake import fs
-from replylake.functions.payload import flatten_payloads, message_day
+from replylake.functions.payload import flatten_payloads, message_day, utf8_text
+from replylake.functions.schema import LEAF_COLUMNS
 from replylake.functions.validate import with_rejection_reason
 from replylake.operators.aggregates import daily_summary, group_responses, venues_by_city, venues_by_country
 from replylake.operators.partitioning import spread_rows
 from replylake.plans.maintenance import compact_day
 from replylake.sources import lake
-from replylake.sources.topic import handover_offsets, to_raw
+from replylake.sources.topic import handover_offsets, publish_frame, to_raw
 from replylake.streaming.sinks import write_batch
 
 AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -144,6 +145,66 @@ def backfill_aggregates(spark: SparkSession, processed_root: str, aggregates_roo
     return out
 
 
+def full_history(old: DataFrame, raw: DataFrame, log: DataFrame, raw_from: str, log_from: str) -> DataFrame:
+    """Processed rows of all days, each day from one source: old processed rows before ``raw_from``, then raw
+    rows by their message day (so those loaded after midnight return to it), and from ``log_from``
+    on the log's records, which repairs what the archive lost or doubled there."""
+    first, last = F.lit(raw_from).cast("date"), F.lit(log_from).cast("date")
+    day = F.coalesce("message_date", "date")
+    archived = raw.where((day >= first) & (day < last)).select(F.col("value"), day.alias("date"))
+    logged = log.select(utf8_text(F.col("value")).alias("value"), message_day(F.col("timestamp")).alias("date")).where(
+        F.col("date") >= last)
+    messages = flatten_payloads(spread_rows(archived.unionByName(logged)), "value", keep=("date",))
+    return old.where(F.col("date") < first).select(*LEAF_COLUMNS, "date").unionByName(messages.select(*LEAF_COLUMNS, "date"))
+
+
+def rebuild_history(old: DataFrame, raw: DataFrame, log: DataFrame, processed_root: str, aggregates_root: str,
+                    raw_from: str, log_from: str) -> None:
+    """Write :func:`full_history` to the processed table, replacing its days whole, and publish the
+    aggregates of every day. A rerun leaves the same tables."""
+    rows = full_history(old, raw, log, raw_from, log_from)
+    lake.replace_days(rows.withColumn("batch", F.lit("daily")), processed_root, [])
+    backfill_aggregates(rows.sparkSession, processed_root, aggregates_root)
+
+
+class CountsDiffer(RuntimeError):
+    """Two stages of a run hold different numbers of rows."""
+
+
+PUBLISHED = "_published"
+
+
+def relay_day(lines: DataFrame, send: Callable[[DataFrame, str], None], topic: str, lake_root: str,
+              day: dt.date | str) -> dict[str, int]:
+    """Take a day's landed relay lines (``file``, ``line_no``, ``value``) through every stage: publish each line to
+    the topic, archive and parse them, and publish the day's aggregates. Returns the rows of each
+    stage; if they differ, the run stops with :class:`CountsDiffer` before the aggregates.
+
+    A rerun replaces the day in all tables. It does not publish again: a mark notes that all
+    lines were sent. A run that failed while sending sends the day again.
+    """
+    spark, d, root = lines.sparkSession, lake.day_text(day), lake_root.rstrip("/")
+    messages = publish_frame(lines, topic)
+    mark = f"{root}/{PUBLISHED}/{topic}/{d}"
+    if not fs.exists(spark, mark):
+        send(messages, f"relay-{d}")
+        fs.write_text(spark, mark, "")
+    rows = messages.select(F.col("value").cast("string").alias("value"), F.lit(d).cast("date").alias("message_date"),
+                           F.lit(d).cast("date").alias("date"), F.lit("relay").alias("batch"))
+    lake.replace_days(rows, f"{root}/raw", [d])
+    counts = {"lines": lines.count()}
+    if counts["lines"]:
+        process_day(spark, f"{root}/raw", f"{root}/processed", day=d, compact=False)
+    for name in ("raw", "processed"):
+        folder = f"{root}/{name}/date={d}"
+        counts[name] = spark.read.parquet(folder).count() if fs.exists(spark, folder) else 0
+    if len(set(counts.values())) > 1:
+        raise CountsDiffer(f"{d}: {counts}")
+    if counts["lines"]:
+        aggregate_day(spark, f"{root}/processed", f"{root}/aggregates", day=d)
+    return counts
+
+
 def run_days(spark: SparkSession, raw_root: str, processed_root: str, aggregates_root: str,
              first_day: str, last_day: str, files: int | None = None) -> dict[str, str]:
     """Process and aggregate each day of a range. Days are independent: a failing day

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake.functions.schema import LEAF_COLUMNS
 from replylake.functions.validate import allow_duplicate_keys
-from replylake.operators import aggregates, logs, profiles
+from replylake.operators import aggregates, logs, profiles, similar
 from replylake.operators.graph import group_components
 from replylake.operators.latest import STATE_COLUMNS
 from replylake.operators.sketches import estimate, merge_sketches
@@ -18,6 +18,7 @@ from replylake.plans import daily, state, tables
 from replylake.session import run_folder, scratch_root
 from replylake.sources import lake
 from replylake.sources.topic import publish_frame
+from replylake.streaming.relay import outbox_sender
 from replylake.streaming.sinks import read_output
 
 TOPIC = "rsvp_stream"
@@ -284,6 +285,11 @@ def group_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_components(tables.processed(spark, tables_dir))
 
 
+def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each group the five groups whose members overlap most with its own."""
+    return similar.similar_groups(tables.processed(spark, tables_dir))
+
+
 def yes_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.yes_forecast(tables.processed(spark, tables_dir))
 
@@ -299,6 +305,23 @@ def rsvp_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*STATE_COLUMNS).limit(0) if merged is None else merged
 
 
+def full_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed history of the whole month in a new lake, from the old processed days, the raw
+    archive and the log, with all daily aggregates."""
+    root = run_folder(spark, "full-history")
+    daily.rebuild_history(tables.processed(spark, tables_dir), tables.raw(spark, tables_dir), tables.envelopes(spark, tables_dir),
+                          f"{root}/processed", f"{root}/aggregates", raw_from="2024-01-11", log_from="2024-01-21")
+    return lake.read_table(spark, f"{root}/processed").select(*LEAF_COLUMNS, "date")
+
+
+def relay_day_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed relay day published, archived, parsed and aggregated in a new lake; returns its replies
+    per group and place."""
+    root, day = run_folder(spark, "relay-day"), "2024-01-31"
+    daily.relay_day(tables.feed_lines(spark, tables_dir), outbox_sender(f"{root}/outbox"), "rsvp_stream", root, day)
+    return lake.read_day(spark, f"{root}/aggregates/groups", day).drop("date")
+
+
 def event_pickup_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.event_pickup_curve(tables.processed(spark, tables_dir))
 

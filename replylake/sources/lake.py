@@ -106,10 +106,10 @@ READY = "_READY"
 
 
 def stage(df: DataFrame, root: str, partition_by: tuple[str, ...] = ("date", "batch"),
-          balance: bool = True) -> str:
+          balance: bool = True, run: str | None = None) -> str:
     """Write ``df`` to a new staging folder of the table; returns the run name.
     ``balance=False`` keeps the input's partitioning (e.g. a chosen file count)."""
-    run = uuid.uuid4().hex[:16]
+    run = run or uuid.uuid4().hex[:16]
     out = by_partition(df, partition_by[:1]) if balance else df
     out.write.mode("errorifexists").partitionBy(*partition_by).parquet(_staging(root, run))
     return run
@@ -148,8 +148,8 @@ def hold(spark: SparkSession, root: str, run: str, before: set[str]) -> None:
     """Check that the days which a run replaces still have the batches they had ``before`` it read
     its input, or drop the run and raise :class:`DayChanged`. From here on, batches that
     arrive stay in their day."""
-    days = staged_days(spark, root, run)
-    found = day_batches(spark, root, days)
+    days = {*staged_days(spark, root, run), *(fs.read_text(spark, f"{_staging(root, run)}/{DAYS}") or "").split()}
+    found = day_batches(spark, root, sorted(days))
     changed = sorted({x.split("/")[0] for x in found ^ {x for x in before if x.split("/")[0].removeprefix("date=") in days}})
     if changed:
         fs.delete(spark, _staging(root, run))
@@ -258,6 +258,27 @@ def replace_days(df: DataFrame, root: str, days: list[str], partition_by: tuple[
     swap_days(spark, root, run)
 
 
+def finish(spark: SparkSession, root: str, run: str, days: list[str], before: set[str]) -> None:
+    """Put a staged and verified run in place of whole ``days``, unless they have changed since
+    ``before``. Streams that retry a batch of these days leave them out."""
+    fs.write_text(spark, f"{_staging(root, run)}/{DAYS}", "\n".join(days))
+    hold(spark, root, run, before)
+    for d in days:
+        mark_merged(spark, root, d)
+    mark_ready(spark, root, run)
+    swap_days(spark, root, run)
+
+
+def resume(spark: SparkSession, root: str, run: str) -> None:
+    """Go on with a run that its job had begun under the same name: finish its swap if it was ready,
+    else put its days back. Then its work folders are deleted."""
+    if fs.exists(spark, f"{_staging(root, run)}/{READY}"):
+        swap_days(spark, root, run)
+    else:
+        recover(spark, root)
+        fs.delete(spark, _staging(root, run))
+
+
 def recover(spark: SparkSession, root: str) -> list[str]:
     """Finish or undo swaps that an earlier run left interrupted, by renames only:
     a ready run's staged days are swapped in (a day already moved to trash is replaced
