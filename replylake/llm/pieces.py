@@ -2,7 +2,9 @@
 
 The distinct words of a slice of texts lie end to end in one flat array of symbols. Each
 round finds the best-ranked pair of every word at once, merges its leftmost occurrences
-in all words together, and closes the gaps; words without a mergeable pair drop out.
+in all words together, and closes the gaps; words without a mergeable pair drop out. A merge
+can't influence others that are more than the longest piece away, so a long word (text
+without spaces) merges the best pair of every such neighbourhood in one round.
 """
 
 from __future__ import annotations
@@ -21,6 +23,19 @@ from replylake.llm.words import slices
 SPACE = "▁"  # stands for a space inside pieces
 CACHED_WORDS = 200_000
 NO_RANK = 1 << 30
+# Symbols from which a word is merged by neighbourhoods.
+LONG_WORD = 64
+
+
+def _lowest_near(values: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest value within ``reach`` places of each place."""
+    out = np.pad(values, reach, constant_values=NO_RANK)
+    width, covered = 2 * reach + 1, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        out = np.minimum(out[: len(out) - step], out[step:])
+        covered += step
+    return out
 
 
 class PieceCodec:
@@ -60,9 +75,10 @@ class PieceCodec:
                         raise ValueError("the model has pieces with characters that are no pieces")
                     continue
                 pairs[(left << 32) | right] = (rank[i], i)
-                # A merge that makes an equal or better pair possible goes one at a time.
+                # A merge can make an equal or better pair possible.
                 for part in (left, right):
                     self._alone[part] |= rank[i] <= rank[part]
+        self._reach = max(map(len, self._ids)) + 1
         self._pairs = np.array(sorted(pairs), np.int64)
         self._ranks, self._merged = np.array([pairs[x] for x in self._pairs.tolist()], np.int64).T.copy()
         joined = {a + b for piece in self._ids for a, b in zip(piece, piece[1:], strict=False)}
@@ -79,6 +95,26 @@ class PieceCodec:
         found = self._pairs[at] == key
         return np.where(found, self._ranks[at], NO_RANK), self._merged[at]
 
+    def _together(self, at: np.ndarray, rank: np.ndarray, merged: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Which of the pairs ``at`` can be merged in one round as if one by one from the left."""
+        # Of pairs that overlap (as in "aaa") every second one, counted from their true beginning.
+        fresh = np.diff(at, prepend=-2) != 1
+        run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
+        begin = at[run]
+        take = ((at - begin) % 2 == 0) & ((begin == 0) | (rank[begin - 1] != rank[begin]))
+        # A merge that makes an equal or better pair goes before those that this pair can reach.
+        first = take & self._alone[merged[at]]
+        some = at[first]
+        if len(some):
+            new, last = merged[some], len(symbols) - 1
+            after = np.minimum(some + 2, last)
+            pairs = ((symbols[np.maximum(some - 1, 0)], new), (new, symbols[after]), (new, merged[after]))
+            first[first] = np.minimum.reduce([self._rank(*x)[0] for x in pairs]) <= rank[some]
+            before = np.maximum.accumulate(np.where(first, at, -1))
+            before = np.append(-1, before[:-1])
+            take &= (before < 0) | (word[before] != word[at]) | ((at - before > self._reach) & (before < begin))
+        return take
+
     def _merge(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word (which isn't empty)."""
         text = "".join(words)
@@ -106,16 +142,13 @@ class PieceCodec:
             ready = np.repeat(best == NO_RANK, length)
             done_word.append(word[ready])
             done.append(symbols[ready])
-            chosen = (rank == np.repeat(best, length)) & ~ready
-            at = np.flatnonzero(chosen)
-            # Of pairs that overlap (as in "aaa") every second one; of one-at-a-time pairs the first.
-            fresh = np.diff(at, prepend=-2) != 1
-            run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-            take = (np.arange(len(at)) - run) % 2 == 0
-            first = np.diff(word[at], prepend=-1) != 0
-            single = np.zeros(len(words), bool)
-            single[word[at[self._alone[merged[at]]]]] = True
-            at = at[np.where(single[word[at]], first, take)]
+            lowest = np.repeat(best, length)
+            large = np.flatnonzero(np.repeat(length > LONG_WORD, length))
+            if len(large):
+                lowest[large] = _lowest_near(rank[large], self._reach)
+            at = np.flatnonzero((rank == lowest) & (rank < NO_RANK))
+            if len(at):
+                at = at[self._together(at, rank, merged, symbols, word)]
             symbols[at] = merged[at]
             stay = ~ready
             stay[at + 1] = False
