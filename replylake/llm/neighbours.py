@@ -3,7 +3,8 @@
 A fast pseudo-rotation (random signs and a Hadamard transform, three times) turns each
 vector, and its bucket is the signed axis nearest to it. Each table has a rotation of its
 own. A query looks into the buckets of its nearest axes in every table and ranks all it
-finds there by the exact inner product.
+finds there by the exact inner product. How many axes that takes depends on the vectors: it is
+measured on a sample of fixed size. A query that finds too few vectors meets all of them.
 
 Equal vectors are one candidate with its smallest ids. Large buckets are cut into blocks,
 and a block of queries meets a block of candidates in a task, so memory stays bounded
@@ -21,8 +22,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, functions as F,
 from replylake.session import stored
 
 TABLES = 4
-PROBES = 32
+# Axes of a table, without their signs; a longer vector is hashed by so many of its coordinates.
+AXES = 64
 BLOCK = 8192
+# Vectors on which the number of probes is fitted, how many of them ask, and the share of
+# neighbours to find there. In the whole table neighbours are closer and found more often.
+SAMPLE, SAMPLE_ASKS, SHARE = 2048, 256, 0.95
 
 
 def _valid(dtype: type):
@@ -66,10 +71,26 @@ class Rotations:
                 pairs = x.reshape(len(x), -1, 2, step)
                 x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(x), -1)
                 step *= 2
+        x = x[:, :AXES]
         return np.concatenate([x, -x], axis=1)
 
 
-def _buckets(dtype: type, tables: int, probes: int, seed: int):
+def fit_probes(vectors: np.ndarray, k: int, tables: int, seed: int) -> int:
+    """The number of axes that a query must look at to find ``SHARE`` of its ``k`` neighbours."""
+    turn = Rotations(vectors.shape[1], tables, seed)
+    asking = vectors[:SAMPLE_ASKS]
+    scores = asking @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    near = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(vectors) - 1)]
+    needed = np.full(near.shape, 2 * AXES)
+    for table in range(tables):
+        sides = turn(vectors, table)
+        rank = np.argsort(np.argsort(-sides[: len(asking)], axis=1, kind="stable"), axis=1)
+        needed = np.minimum(needed, np.take_along_axis(rank, sides.argmax(axis=1)[near], axis=1) + 1)
+    return int(np.ceil(np.quantile(needed, SHARE))) if needed.size else 2 * AXES
+
+
+def _buckets(dtype: type, tables: int, probes: dict[int, int], seed: int):
     """The table and axis of each vector, and the further axes that a query looks into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotations: dict[int, Rotations] = {}
@@ -82,7 +103,7 @@ def _buckets(dtype: type, tables: int, probes: int, seed: int):
                 turn = rotations.setdefault(length, Rotations(length, tables, seed))
                 vectors = _unpacked([data[i] for i in rows], dtype)
                 for table in range(tables):
-                    order = np.argsort(-turn(vectors, table), axis=1, kind="stable")[:, :probes]
+                    order = np.argsort(-turn(vectors, table), axis=1, kind="stable")[:, : probes.get(length)]
                     wanted = np.zeros(order.shape, bool)
                     wanted[:, 0] = True
                     wanted[asks[rows]] = True
@@ -120,7 +141,7 @@ def _rank(dtype: type, k: int):
     return run
 
 
-def nearest(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES, probes: int = PROBES,
+def nearest(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES, probes: int | None = None,
             seed: int = 0) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row where ``asks`` holds.
 
@@ -130,9 +151,9 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES,
     query's own id. Rows without an id, and vectors that are null, empty, zero or hold null
     or non-finite components take no part; vectors are compared with those of their length.
 
-    Buckets depend on direction only. With the default numbers of tables and probes about 98
-    of 100 true neighbours are found among unit vectors of 64 dimensions; more probes find
-    more. Long vectors far from a query's direction are found less often.
+    Buckets depend on direction only. Without ``probes`` a query looks at as many axes as it takes
+    to find 95 of 100 true neighbours in a sample. Long vectors far from a query's direction are
+    found less often. A query that finds fewer than ``k`` vectors is compared with all.
     """
     single = vectors.schema["embedding"].dataType.elementType == T.FloatType()
     dtype = np.float32 if single else np.float64
@@ -149,9 +170,14 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES,
         F.monotonically_increasing_id().alias("node"), "first", "ids", "vector",
         F.coalesce("asks", F.lit(False)).alias("asks")), "nodes")
 
+    lengths: dict[int, list[bytes]] = {}
+    for row in nodes.orderBy(F.xxhash64("vector")).select("vector").limit(SAMPLE).collect():
+        lengths.setdefault(len(row["vector"]) // dtype().nbytes, []).append(bytes(row["vector"]))
+    fitted = {n: probes or fit_probes(_unpacked(x, dtype), k, tables, seed) for n, x in lengths.items()}
+
     bucket = ["length", "table", "axis"]
     placed = stored(nodes.select("node", "vector", "asks").mapInArrow(
-        _buckets(dtype, tables, probes, seed),
+        _buckets(dtype, tables, fitted, seed),
         "length long, table long, axis long, node long, stored boolean, asks boolean"), "buckets")
     blocks = placed.groupBy(*bucket).agg(*(
         F.greatest(F.lit(1).cast("long"), F.ceil(F.count_if(F.col(x)) / BLOCK)).cast("long").alias(f"{x}_blocks")
@@ -168,7 +194,22 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES,
 
     found = side("asks", "stored").cogroup(side("stored", "asks")).applyInArrow(
         _rank(dtype, k + 1), "query long, node long, score double")
-    found = found.groupBy("query", "node").agg(F.max("score").alias("score"))
+    found = stored(found.groupBy("query", "node").agg(F.max("score").alias("score")), "found")
+    # Each query finds itself too.
+    counts = found.join(nodes.select("node", F.size("ids").alias("n")), "node").groupBy("query").agg(F.sum("n").alias("n"))
+    few = stored(counts.where(F.col("n") <= k).select(F.col("query").alias("node")), "queries-with-few")
+    if not few.isEmpty():
+        length = F.octet_length("vector").alias("length")
+        everything = nodes.select("node", "first", "vector", length, F.spark_partition_id().alias("part"),
+                                  F.floor(F.monotonically_increasing_id() % (1 << 33) / BLOCK).alias("block"))
+        everything = stored(everything, "blocks")
+        asking = nodes.join(few, "node").select("node", "first", "vector", length)
+        by = ["length", "part", "block"]
+        # New names for the columns, as both sides come from one table.
+        asking = asking.join(everything.select(*(F.col(x).alias(x) for x in by)).distinct(), "length")
+        rest = asking.groupBy(*by).cogroup(everything.groupBy(*by)).applyInArrow(
+            _rank(dtype, k + 1), "query long, node long, score double")
+        found = found.unionByName(rest).groupBy("query", "node").agg(F.max("score").alias("score"))
     found = found.join(nodes.select("node", "first", "ids"), "node")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)

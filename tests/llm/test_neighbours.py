@@ -48,3 +48,26 @@ def test_odd_vectors(spark):
             want[i] = [(j, -s) for s, j in sorted(others)[:20]]
     assert got == want
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("length", [64, 256, 768])
+def test_recall_on_vectors_of_any_length(spark, length):
+    """Random directions are the hardest: true neighbours are hardly closer than others."""
+    x = np.random.default_rng(length).normal(size=(3000, length))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {}
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = x[::20] @ x.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(got[20 * i] & set(row.tolist())) for i, row in enumerate(true)) / true.size >= 0.9
+
+
+def test_few_candidates(spark):
+    """A query gets all other vectors if there are no more than it asks for."""
+    x = np.random.default_rng(1).normal(size=(22, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(df, F.col("vec_id") == 0, k=21, probes=1).count() == 21
+    assert neighbours.nearest(df, F.col("vec_id") == 0, k=40).count() == 21
