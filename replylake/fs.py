@@ -74,6 +74,12 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created once the driver's process ends."""
+    p, fs = _path(spark, path)
+    fs.deleteOnExit(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _path(spark, path)
     out = fs.create(p, True)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replylake import fs
+
 # Settings the jobs rely on. Adaptive execution sizes shuffle partitions and splits
 # skewed partitions at run time; UTC keeps message days independent of the host.
 RECOMMENDED_CONF = {
@@ -57,7 +59,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the scratch root and read it back, so that later
     steps neither repeat its work nor depend on the executors that did it. Small files are
-    read together, so a small result takes few tasks."""
+    read together, so a small result takes few tasks. The folder is deleted when the driver's
+    process ends."""
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
+    fs.delete_on_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
