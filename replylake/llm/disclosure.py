@@ -73,7 +73,9 @@ def _entity(text: str, start: int, kind: int, end: int) -> str:
 
 
 def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The words around each entity, outside all entities."""
+    """The words around each entity, outside all entities, with a hash of all of them."""
+    from xxhash import xxh64_intdigest
+
     words = [(m.start(), m.end()) for m in WORD.finditer(text)]
     starts = [x[0] for x in words]
     inside = set()
@@ -85,21 +87,22 @@ def _near(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         first, after = bisect_left(starts, start), bisect_left(starts, end)
         near = [i for i in range(max(0, first - REACH), min(len(words), after + REACH)) if i not in inside]
         terms = [text[slice(*words[i])].translate(UPPER) for i in near]
-        around = " ".join(terms)
+        around = xxh64_intdigest(" ".join(terms).encode()) >> 1
         out += [{"entity": entity, "term": term, "around": around} for term in terms]
     return out
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different identifiers of each text and the words near them."""
-    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
+    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.int64())]))
     for batch in batches:
-        texts = [x or "" for x in batch["text"].to_pylist()]
-        found = [identifiers(x) for x in texts]
-        yield pa.RecordBatch.from_arrays([
-            pa.array([list({_entity(text, *x) for x in xs}) for text, xs in zip(texts, found, strict=True)], pa.list_(pa.string())),
-            pa.array([_near(text, xs) if xs else [] for text, xs in zip(texts, found, strict=True)], near)],
-            names=["entities", "near"])
+        for begin, stop in slices(batch["text"]):
+            texts = [x or "" for x in batch["text"].slice(begin, stop - begin).to_pylist()]
+            found = [identifiers(x) for x in texts]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([list({_entity(text, *x) for x in xs}) for text, xs in zip(texts, found, strict=True)], pa.list_(pa.string())),
+                pa.array([_near(text, xs) if xs else [] for text, xs in zip(texts, found, strict=True)], near)],
+                names=["entities", "near"])
 
 
 def _scan(wanted: np.ndarray):
@@ -174,7 +177,7 @@ def possible_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int,
     different surroundings (those of copies are equal), with the number of documents that hold
     each; without terms too frequent to reveal the entity even if all its documents held them."""
     entities = near.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    places = near.select(F.inline("near")).select("entity", "term", F.xxhash64("around").alias("place")).distinct()
+    places = near.select(F.inline("near")).select("entity", "term", "around").distinct()
     pairs = places.groupBy("entity", "term").count().where(F.col("count") >= support).select("entity", "term")
     counts = docs.select("text").mapInArrow(_term_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n_term"))
     pairs = pairs.mapInArrow(_term_hashes, "entity string, term string, hash long").drop("term")
@@ -211,7 +214,7 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), su
     found alike, and count as one surrounding.
     """
     near = stored(docs.select("text").mapInArrow(
-        _surroundings, "entities array<string>, near array<struct<entity:string,term:string,around:string>>"), "surroundings")
+        _surroundings, "entities array<string>, near array<struct<entity:string,term:string,around:long>>"), "surroundings")
     n_docs = near.count()
     possible = stored(possible_terms(docs, near, n_docs, support, disclosure), "terms")
     rows = docs.select(F.struct(*carry).alias("row"), "text")
@@ -230,23 +233,25 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), su
 
 def sanitise(docs: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """The documents with each identifier in ``text`` replaced by its kind in brackets, and each
-    revealing term by ``[...]``. Other columns stay as they are; a null text stays null."""
+    revealing term by ``[...]``. Other columns stay as they are, whatever their names; a null text
+    stays null. Repeated rows are all returned."""
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = dict(zip(names, batch["doc"].flatten(), strict=True))
             texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["__spans"].to_pylist(), strict=True):
+            for text, spans in zip(columns["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 parts, end = [], 0
                 for x in spans or ():
                     if x["end"] > end:  # identifiers can overlap, as a card number in an address
                         parts += [text[end : x["start"]], "[...]" if x["kind"] == TERM else f"[{x['kind']}]"]
                         end = x["end"]
                 texts.append("".join([*parts, text[end:]]) if parts else text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if x == "text" else batch[x] for x in names],
-                                             names=names)
+            columns["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
 
-    docs = keyed(docs)
+    schema, docs = docs.schema, keyed(docs)
     found = find_personal_data(docs, KEY, support, disclosure).where(F.size("spans") > 0)
-    found = found.select("row.*", F.col("spans").alias("__spans")).dropDuplicates([*KEY])
-    return docs.join(found, [*KEY], "left").select(*names, "__spans").mapInArrow(run, docs.select(*names).schema)
+    found = found.select("row.*", "spans").dropDuplicates([*KEY])
+    return docs.join(found, [*KEY], "left").select("doc", "spans").mapInArrow(run, schema)

@@ -130,6 +130,7 @@ def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     0, else null), ``base_labels``, ``labels`` (also those of matching templates) and ``score``
     (the best containment; 1 if there is a phrase, 0 if nothing matches). A-Z are lower-cased;
     a word is a run of letters, digits and characters beyond ASCII. A null text has no words.
+    Repeated rows are scanned alike and all returned.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     joined = {phrase: phrase.replace(" ", f"{OTHER}+") for phrase in PHRASES}

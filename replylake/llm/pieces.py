@@ -195,7 +195,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row:
     ``doc_id``, ``ids`` (the end id last) and ``decoded``. A null or empty text has the end
-    id only. ``model_path`` is a file on the driver, sent along with the tasks.
+    id only; repeated rows are encoded each. ``model_path`` is a file on the driver, sent along with the tasks.
     """
     model = Path(model_path).read_bytes()
 

@@ -118,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     ``page_id``, ``host`` (after the first ``://``, A-Z lower-cased), ``path`` (without query
     and fragment), ``rule`` (the name of the rule that decided, else null) and ``verdict``.
     A null URL, or one without ``://``, has an empty host and path. Where no rule fits, the
-    verdict is ``default``.
+    verdict is ``default``. Repeated rows are judged alike and all returned.
     """
     rules = list(rules)
     # Longest name first; a stable sort keeps the first of equals ahead.
