@@ -1,7 +1,7 @@
 """A stored table of the latest version of every reply, kept current day by day.
 
 The table is cut into ranges of ``rsvp_id``. Ids grow with time, so a day's replies fall
-into few ranges, and only these are rewritten. A merge adds new versions of its ranges
+into few ranges, and only these are rewritten. The first day's volume sets how wide they are. A merge adds new versions of its ranges
 and then one mark that makes them count, so readers see all of a merge or nothing.
 """
 
@@ -17,14 +17,24 @@ from replylake.operators.latest import STATE_COLUMNS, merge_state
 from replylake.sources.lake import by_partition
 
 MERGES = "_merges"
-# Ids in a range.
-WIDTH = 10_000_000
+WIDTH = "_width"
 
 
 def _range(width: int) -> Column:
     return F.coalesce(F.floor(as_long(F.col("rsvp_id")) / F.lit(width)).cast("string"), F.lit("text"))
 
 
+def _table_width(day_rows: DataFrame, root: str) -> int:
+    """How many ids a range holds: about a quarter of those of the first day merged. It is kept with
+    the table, and taken from the middle half of the ids, so that odd ones don't matter."""
+    kept = fs.read_text(day_rows.sparkSession, f"{root}/{WIDTH}")
+    if kept is None:
+        low, high = day_rows.select(F.percentile_approx(as_long(F.col("rsvp_id")), [0.25, 0.75]).alias("ids")).first()["ids"] or (0, 0)
+        kept = str(max(1, (high - low) // 2))
+        fs.write_text(day_rows.sparkSession, f"{root}/{WIDTH}", kept)
+    return int(kept)
+
+
 def _newest(spark: SparkSession, root: str, ranges: list[str]) -> list[str]:
     """The folder with the newest complete version of each range that has one."""
     complete = {f"merge={x}" for x in fs.list_names(spark, f"{root}/{MERGES}")}
@@ -32,10 +42,12 @@ def _newest(spark: SparkSession, root: str, ranges: list[str]) -> list[str]:
     return [f"{root}/{x}/{max(versions)}" for x, versions in found if versions]
 
 
-def merge_day(day_rows: DataFrame, root: str, width: int = WIDTH) -> None:
+def merge_day(day_rows: DataFrame, root: str, width: int | None = None) -> None:
     """Upsert processed rows into the table at ``root``: the higher-ranked version of each reply
-    wins, so merging a day again changes nothing. One merge runs at a time."""
+    wins, so merging a day again changes nothing. One merge runs at a time. Give the same
+    ``width`` to all merges of a table, or none."""
     spark = day_rows.sparkSession
+    width = width or _table_width(day_rows, root)
     touched = day_rows.where("rsvp_id IS NOT NULL").select(_range(width).alias("range")).distinct().collect()
     folders = _newest(spark, root, [f"range={x['range']}" for x in touched])
     schema = day_rows.select(*STATE_COLUMNS).schema

@@ -39,3 +39,15 @@ def test_only_touched_ranges_are_rewritten(spark, workdir):
     state.merge_day(day(spark, "2024-01-01", [("12", "1", "no")]), root, width=10)
     os.makedirs(f"{root}/range=0/merge=99999999999999999999")
     assert found(spark, root) == want
+
+
+def test_a_day_rewrites_a_small_part(spark, workdir):
+    """Ids grow with time, and a few replies of the day before change."""
+    root = f"{workdir}/state"
+    for d in range(8):
+        before = versions(root) if d else {}
+        ids = [*range(1000 * d, 1000 * d + 1000), *range(1000 * d - 50, 1000 * d)]
+        state.merge_day(day(spark, f"2024-01-0{d + 1}", [(str(i), str(d), "yes") for i in ids if i >= 0] + [(None, "1", "no")]), root)
+        rewritten = [x for x in before if versions(root)[x] != before[x]]
+        assert len(rewritten) <= 2
+    assert len(versions(root)) >= 8 and state.read_state(spark, root).count() == 8000
