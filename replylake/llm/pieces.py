@@ -10,8 +10,9 @@ without spaces) merges the best pair of every such neighbourhood in one round.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -64,7 +65,11 @@ class PieceCodec:
         scores = {i: source.get_score(i) for i in plain}
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         rank = {i: order[score] for i, score in scores.items()}
-        # Symbols are piece ids; other characters get numbers above them as they appear.
+        # Symbols are piece ids; other characters have their code points above them.
+        self._symbols = np.arange(size, size + sys.maxunicode + 1)
+        for piece, i in self._ids.items():
+            if len(piece) == 1:
+                self._symbols[ord(piece)] = i
         pairs, self._alone = {}, np.zeros(size, bool)
         for piece, i in self._ids.items():
             for cut in range(1, len(piece)):
@@ -118,17 +123,8 @@ class PieceCodec:
     def _merge(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word (which isn't empty)."""
         text = "".join(words)
-        others: list[str] = []
-        extra: dict[str, int] = {}
-        symbols = np.empty(len(text), np.int64)
-        for i, char in enumerate(text):
-            symbol = self._ids.get(char)
-            if symbol is None:
-                if char not in extra:
-                    extra[char] = len(self._bytes) + len(others)
-                    others.append(char)
-                symbol = extra[char]
-            symbols[i] = symbol
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        symbols = self._symbols[chars]
         word = np.repeat(np.arange(len(words)), [len(x) for x in words])
         done_word, done = [], []
         while len(symbols):
@@ -155,13 +151,13 @@ class PieceCodec:
             symbols, word = symbols[stay], word[stay]
         word, symbols = np.concatenate(done_word), np.concatenate(done)
         order = np.argsort(word, kind="stable")
-        out: list[list[int]] = [[] for _ in words]
-        for w, symbol in zip(word[order].tolist(), symbols[order].tolist(), strict=True):
-            if symbol < len(self._bytes):
-                out[w].append(symbol)
-            else:
-                out[w].extend(self._byte_ids[x] for x in others[symbol - len(self._bytes)].encode())
-        return [tuple(x) for x in out]
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        ids = symbols[order].tolist()
+        out = [tuple(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+        for w in np.unique(word[symbols >= len(self._bytes)]).tolist():
+            out[w] = tuple(chain.from_iterable(
+                (x,) if x < len(self._bytes) else (self._byte_ids[y] for y in chr(x - len(self._bytes)).encode()) for x in out[w]))
+        return out
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, ending with the end id."""
