@@ -26,6 +26,11 @@ CACHED_WORDS = 200_000
 NO_RANK = 1 << 30
 # Symbols from which a word is merged by neighbourhoods.
 LONG_WORD = 64
+SLOTS = 1 << 20
+
+
+def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * 40503 + right) & (SLOTS - 1)
 
 
 def _lowest_near(values: np.ndarray, reach: int) -> np.ndarray:
@@ -86,6 +91,9 @@ class PieceCodec:
         self._reach = max(map(len, self._ids)) + 1
         self._pairs = np.array(sorted(pairs), np.int64)
         self._ranks, self._merged = np.array([pairs[x] for x in self._pairs.tolist()], np.int64).T.copy()
+        # Most neighbours are no pair, which a table of marks tells faster than a search.
+        self._maybe = np.zeros(SLOTS, bool)
+        self._maybe[_slot(self._pairs >> 32, self._pairs & 0xFFFFFFFF)] = True
         joined = {a + b for piece in self._ids for a, b in zip(piece, piece[1:], strict=False)}
         if any(pair[1] == SPACE != pair[0] for pair in joined):
             raise ValueError("the model has pieces that end one word and begin the next")
@@ -95,10 +103,14 @@ class PieceCodec:
         self._known: dict[str, tuple[int, ...]] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = (left << 32) | right
+        rank, merged = np.full(len(left), NO_RANK), np.zeros(len(left), np.int64)
+        some = np.flatnonzero(self._maybe[_slot(left, right)])
+        key = (left[some] << 32) | right[some]
         at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
         found = self._pairs[at] == key
-        return np.where(found, self._ranks[at], NO_RANK), self._merged[at]
+        some, at = some[found], at[found]
+        rank[some], merged[some] = self._ranks[at], self._merged[at]
+        return rank, merged
 
     def _together(self, at: np.ndarray, rank: np.ndarray, merged: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Which of the pairs ``at`` can be merged in one round as if one by one from the left."""
