@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake.functions.schema import LEAF_COLUMNS
 from replylake.functions.validate import allow_duplicate_keys
-from replylake.operators import aggregates, logs, profiles, similar
+from replylake.operators import aggregates, events, logs, profiles, similar
 from replylake.operators.graph import group_components
 from replylake.operators.latest import STATE_COLUMNS
 from replylake.operators.sketches import estimate, merge_sketches
-from replylake.plans import daily, state, tables
+from replylake.plans import daily, star, state, tables
 from replylake.session import run_folder, scratch_root
 from replylake.sources import lake
 from replylake.sources.topic import publish_frame
@@ -326,6 +326,22 @@ def event_pickup_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.event_pickup_curve(tables.processed(spark, tables_dir))
 
 
+def attendance_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.attendance_clashes(tables.processed(spark, tables_dir))
+
+
+def event_suggestions(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-11") -> DataFrame:
+    """Coming events for each member from the midnight (UTC) at which ``as_of`` begins."""
+    return events.event_suggestions(tables.processed(spark, tables_dir), dt.datetime.fromisoformat(as_of))
+
+
+def star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the processed history as a star and return its dimension rows with their replies."""
+    root = run_folder(spark, "star")
+    star.write_star(tables.processed(spark, tables_dir), root)
+    return star.dimension_use(spark, root)
+
+
 def previous_day(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-06") -> DataFrame:
     """Rows of the processed table for the day before ``as_of``."""
     return lake.read_day(spark, tables.path(tables_dir, "processed_rsvps"), lake.previous_day(dt.date.fromisoformat(as_of)))

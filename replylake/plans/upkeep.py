@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from replylake.functions.payload import utc_day
 from replylake.operators.aggregates import count_if
 from replylake.plans import tables
 
@@ -133,3 +134,51 @@ SELECT topic, partition, committed, max("offset") + 1, count(*) FILTER (waits),
        coalesce(epoch_us((SELECT max(timestamp) FROM topic_records)) - epoch_us(min(timestamp) FILTER (waits)), 0) / 6e7
 FROM r GROUP BY topic, partition, committed
 """
+
+
+def lake_storage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes of each dataset at the end of every UTC day, and the most files it held at one
+    instant of the day. A file is there from when it was written until just before it was removed.
+
+    Changes are summed by instant, then within each day, so no task sees more than a day of
+    a dataset; only one row per dataset and day is left for the running total.
+    """
+    files = _files(spark, tables_dir).where("written_at IS NOT NULL")
+    last = files.agg(F.max(utc_day(F.col("written_at"))).alias("last"))
+    days = files.groupBy("dataset").agg(F.min(utc_day(F.col("written_at"))).alias("first")).join(F.broadcast(last))
+    days = days.select("dataset", F.explode(F.sequence("first", "last")).alias("day"))
+
+    def change(at: str, sign: int) -> Column:
+        return F.struct(F.unix_micros(at).alias("at"), utc_day(F.col(at)).alias("day"), F.lit(sign).cast("long").alias("files"),
+                        (F.col("size_bytes") * sign).alias("bytes"))
+
+    changes = files.where("removed_at IS NULL OR removed_at > written_at").select(
+        "dataset", F.explode(F.array(change("written_at", 1), change("removed_at", -1))).alias("c")).select(
+        "dataset", "c.*").where("at IS NOT NULL")
+    # Each day starts with what the day before left.
+    midnight = days.select("dataset", (F.unix_date("day") * F.lit(86_400_000_000)).alias("at"), "day",
+                           F.lit(0).cast("long").alias("files"), F.lit(0).cast("long").alias("bytes"))
+    instants = changes.unionByName(midnight).groupBy("dataset", "day", "at").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    within = F.sum("files").over(Window.partitionBy("dataset", "day").orderBy("at"))
+    daily = instants.withColumn("within", within).groupBy("dataset", "day").agg(
+        F.sum("files").alias("change"), F.sum("bytes").alias("bytes"), F.max("within").alias("peak"))
+    so_far = Window.partitionBy("dataset").orderBy("day")
+    total = F.sum("change").over(so_far)
+    history = daily.select("dataset", "day", total.alias("files"), F.sum("bytes").over(so_far).alias("bytes"),
+                           (total - F.col("change") + F.col("peak")).alias("peak_files"))
+    return history.join(days, ["dataset", "day"], "left_semi")
+
+
+LAKE_STORAGE_HISTORY_SQL = """
+WITH f AS (SELECT *, timezone('UTC', written_at) AS a, coalesce(timezone('UTC', removed_at), TIMESTAMP '9999-01-01') AS z FROM lake_files),
+days AS (SELECT dataset, unnest(range(min(a)::DATE::TIMESTAMP, (SELECT max(a) FROM f)::DATE::TIMESTAMP + INTERVAL 1 DAY,
+                                      INTERVAL 1 DAY)) AS day FROM f GROUP BY dataset),
+instants AS (SELECT dataset, day, day AS at FROM days UNION SELECT dataset, date_trunc('day', a), a FROM f),
+held AS (SELECT i.dataset, i.day, i.at, count(f.path) AS n
+         FROM instants i LEFT JOIN f ON f.dataset = i.dataset AND a <= i.at AND z > i.at GROUP BY ALL),
+peaks AS (SELECT dataset, day, max(n) AS peak FROM held GROUP BY ALL)
+SELECT d.dataset, d.day::DATE, count(f.path), coalesce(sum(size_bytes), 0), any_value(peak)
+FROM days d JOIN peaks USING (dataset, day)
+LEFT JOIN f ON f.dataset = d.dataset AND a < d.day + INTERVAL 1 DAY AND z >= d.day + INTERVAL 1 DAY AND z > a
+GROUP BY d.dataset, d.day
+"""

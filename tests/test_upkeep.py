@@ -8,7 +8,7 @@ from tests.conftest import tables
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["compaction_file_report", "reopened_days", "processed_lag", "stream_lag"])
+@pytest.mark.parametrize("name", ["compaction_file_report", "reopened_days", "processed_lag", "stream_lag", "lake_storage_history"])
 def test_report_matches_sql(spark, name, scale):
     folder = tables(scale)
     got = rows_of_spark(getattr(upkeep, name)(spark, folder))
