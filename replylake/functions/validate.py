@@ -87,18 +87,23 @@ def with_rejection_reason(df: DataFrame, value: str = "value", out: str = "reaso
 def unknown_key_paths(text: Column) -> Column:
     """Distinct key paths of a JSON object payload outside the layout: root keys, and
     ``parent.key`` for keys directly inside an object-valued venue, member, event or group.
-    Compared case-sensitively; array elements are not examined."""
-    known_root = F.array(*[F.lit(k) for k in ROOT_KEYS])
-    root = F.array_except(F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")), known_root)
+    Compared case-sensitively; array elements are not examined. The text is parsed once."""
+    return F.flatten(F.transform(F.array(F.try_parse_json(text)), _unknown_paths))
+
+
+def _members(value: Column) -> Column:
+    """The members of a variant that holds an object, else an empty map."""
+    return F.coalesce(F.try_variant_get(value, "$", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
+
+
+def _unknown_paths(payload: Column) -> Column:
+    def unknown(keys: Column, known: list[str]) -> Column:
+        return F.filter(keys, lambda k: ~k.isin(known))
+
     nested = []
     for parent, leaves in LAYOUT:
-        if not parent:
-            continue
-        # The last copy of a repeated key counts, and text that looks like an object is text.
-        value = F.try_variant_get(F.try_parse_json(text), f"$.{parent}", "variant")
-        child = F.when(_is_object(value), F.to_json(value))
-        keys = F.coalesce(F.json_object_keys(child), F.array().cast("array<string>"))
-        extra = F.array_except(keys, F.array(*[F.lit(x) for x in leaves]))
-        prefix = F.lit(parent + ".")
-        nested.append(F.transform(extra, lambda k: F.concat(prefix, k)))
-    return F.array_distinct(F.concat(root, *nested))
+        if parent:
+            # The last copy of a repeated key counts, and text that looks like an object is text.
+            child = F.map_keys(_members(F.try_variant_get(payload, f"$.{parent}", "variant")))
+            nested.append(F.transform(unknown(child, leaves), lambda k, prefix=F.lit(parent + "."): F.concat(prefix, k)))
+    return F.concat(unknown(F.map_keys(_members(payload)), ROOT_KEYS), *nested)

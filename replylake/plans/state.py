@@ -20,17 +20,17 @@ MERGES = "_merges"
 WIDTH = "_width"
 
 
-def _range(width: int) -> Column:
+def id_range(width: int) -> Column:
     return F.coalesce(F.floor(as_long(F.col("rsvp_id")) / F.lit(width)).cast("string"), F.lit("text"))
 
 
-def _table_width(day_rows: DataFrame, root: str) -> int:
-    """How many ids a range holds: about a quarter of those of the first day merged. It is kept with
-    the table, and taken from the middle half of the ids, so that odd ones don't matter."""
+def table_width(day_rows: DataFrame, root: str, share: float = 0.5) -> int:
+    """How many ids a range holds: by default about a quarter of those of the first day merged. It is kept with
+    the table, and taken as a ``share`` of the middle half of the ids, so that odd ones don't matter."""
     kept = fs.read_text(day_rows.sparkSession, f"{root}/{WIDTH}")
     if kept is None:
         low, high = day_rows.select(F.percentile_approx(as_long(F.col("rsvp_id")), [0.25, 0.75]).alias("ids")).first()["ids"] or (0, 0)
-        kept = str(max(1, (high - low) // 2))
+        kept = str(max(1, int((high - low) * share)))
         fs.write_text(day_rows.sparkSession, f"{root}/{WIDTH}", kept)
     return int(kept)
 
@@ -47,13 +47,13 @@ def merge_day(day_rows: DataFrame, root: str, width: int | None = None) -> None:
     wins, so merging a day again changes nothing. One merge runs at a time. Give the same
     ``width`` to all merges of a table, or none."""
     spark = day_rows.sparkSession
-    width = width or _table_width(day_rows, root)
-    touched = day_rows.where("rsvp_id IS NOT NULL").select(_range(width).alias("range")).distinct().collect()
+    width = width or table_width(day_rows, root)
+    touched = day_rows.where("rsvp_id IS NOT NULL").select(id_range(width).alias("range")).distinct().collect()
     folders = _newest(spark, root, [f"range={x['range']}" for x in touched])
     schema = day_rows.select(*STATE_COLUMNS).schema
     merged = merge_state(spark.read.schema(schema).parquet(*folders) if folders else None, day_rows)
     name = f"{time.time_ns():020d}"
-    placed = merged.select(*STATE_COLUMNS, _range(width).alias("range"), F.lit(name).alias("merge"))
+    placed = merged.select(*STATE_COLUMNS, id_range(width).alias("range"), F.lit(name).alias("merge"))
     by_partition(placed, ("range",)).write.mode("append").partitionBy("range", "merge").parquet(root)
     fs.write_text(spark, f"{root}/{MERGES}/{name}", "")
 
