@@ -100,10 +100,13 @@ def _unknown_paths(payload: Column) -> Column:
     def unknown(keys: Column, known: list[str]) -> Column:
         return F.filter(keys, lambda k: ~k.isin(known))
 
+    def below(parent: str, keys: Column) -> Column:
+        return F.transform(keys, lambda k: F.concat(F.lit(parent + "."), k))
+
     nested = []
     for parent, leaves in LAYOUT:
         if parent:
             # The last copy of a repeated key counts, and text that looks like an object is text.
             child = F.map_keys(_members(F.try_variant_get(payload, f"$.{parent}", "variant")))
-            nested.append(F.transform(unknown(child, leaves), lambda k, prefix=F.lit(parent + "."): F.concat(prefix, k)))
+            nested.append(below(parent, unknown(child, leaves)))
     return F.concat(unknown(F.map_keys(_members(payload)), ROOT_KEYS), *nested)
