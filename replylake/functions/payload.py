@@ -11,7 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from replylake.functions.schema import LAYOUT, LEAF_COLUMNS, RSVP_SCHEMA
+from replylake.functions.schema import LAYOUT, LEAF_COLUMNS, Layout, rsvp_schema
 
 
 def payload_text(value: Column) -> Column:
@@ -54,9 +54,9 @@ def load_day(clock: Column | None = None, zone: str = "UTC") -> Column:
     return message_day(clock if clock is not None else F.current_timestamp(), zone)
 
 
-def parse_plain(text: Column) -> Column:
+def parse_plain(text: Column, layout: Layout = LAYOUT) -> Column:
     """``from_json`` into the fixed RSVP struct (permissive: bad input gives NULLs)."""
-    return F.from_json(text, RSVP_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.from_json(text, rsvp_schema(layout), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 # JSON tokens: a string (possibly cut off before its closing quote), a structural
@@ -103,7 +103,7 @@ def close_cut_object(text: Column) -> Column:
     return F.aggregate(tokens, init, step, finish)
 
 
-def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed") -> DataFrame:
+def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed", layout: Layout = LAYOUT) -> DataFrame:
     """Adds ``out``, the payload parsed into the fixed RSVP struct.
 
     Text is read as UTF-8 (invalid sequences become U+FFFD). Keys match case-sensitively,
@@ -114,10 +114,10 @@ def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed") -> Dat
     """
     src = df.schema[value].dataType.simpleString()
     text = utf8_text(F.col(value)) if src == "binary" else F.col(value)
-    staged = df.withColumn("__text", text).withColumn("__p1", parse_plain(F.col("__text")))
-    suspect = F.regexp_like(F.col("__text"), F.lit(r"^\s*\{")) & parsed_all_null(F.col("__p1"))
+    staged = df.withColumn("__text", text).withColumn("__p1", parse_plain(F.col("__text"), layout))
+    suspect = F.regexp_like(F.col("__text"), F.lit(r"^\s*\{")) & parsed_all_null(F.col("__p1"), layout)
     closed = close_cut_object(F.col("__text"))
-    repaired = parse_plain(F.coalesce(closed, F.col("__text")))
+    repaired = parse_plain(F.coalesce(closed, F.col("__text")), layout)
     # A syntax error inside a nested object leaves that object NULL and the rest in place;
     # such text is no JSON, unless it is only cut off. Few rows need the second and third check.
     nested = [F.col("__p1").getField(parent).isNull() for parent, _ in LAYOUT if parent]
@@ -125,18 +125,19 @@ def with_parsed(df: DataFrame, value: str = "value", out: str = "parsed") -> Dat
     return staged.withColumn(out, F.when(suspect, repaired).when(~broken, F.col("__p1"))).drop("__text", "__p1")
 
 
-def leaf_columns(parsed: Column) -> list[Column]:
-    """The 24 leaves of a parsed payload, unprefixed and in payload order."""
+def leaf_columns(parsed: Column, layout: Layout = LAYOUT) -> list[Column]:
+    """The leaves of a parsed payload, unprefixed and in payload order."""
     cols = []
-    for parent, leaves in LAYOUT:
+    for parent, leaves in layout:
         for leaf in leaves:
             src = parsed.getField(parent).getField(leaf) if parent else parsed.getField(leaf)
             cols.append(src.alias(leaf))
     return cols
 
 
-def flatten_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse ``value`` and expand it to the 24 leaf columns, carrying ``keep`` columns
+def flatten_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
+                     layout: Layout = LAYOUT) -> DataFrame:
+    """Parse ``value`` and expand it to the layout's leaf columns (24 by default), carrying ``keep`` columns
     before (those named ``partition``/``offset``) or after (everything else) the leaves.
 
     One row out per row in; empty, blank, NULL or unparseable payloads give all-NULL rows.
@@ -144,8 +145,8 @@ def flatten_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     """
     lead = [c for c in keep if c in ("partition", "offset")]
     tail = [c for c in keep if c not in lead]
-    parsed = with_parsed(df.select(*lead, value, *tail), value, "__p")
-    return parsed.select(*lead, *leaf_columns(F.col("__p")), *tail)
+    parsed = with_parsed(df.select(*lead, value, *tail), value, "__p", layout)
+    return parsed.select(*lead, *leaf_columns(F.col("__p"), layout), *tail)
 
 
 def all_leaves_null(prefix: str = "") -> Column:
@@ -153,6 +154,6 @@ def all_leaves_null(prefix: str = "") -> Column:
     return F.coalesce(*[F.col(prefix + c) for c in LEAF_COLUMNS]).isNull()
 
 
-def parsed_all_null(parsed: Column) -> Column:
-    """True when a parsed payload flattens to 24 NULLs."""
-    return F.coalesce(*leaf_columns(parsed)).isNull()
+def parsed_all_null(parsed: Column, layout: Layout = LAYOUT) -> Column:
+    """True when a parsed payload flattens to NULLs only."""
+    return F.coalesce(*leaf_columns(parsed, layout)).isNull()

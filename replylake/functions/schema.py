@@ -10,7 +10,8 @@ from pyspark.sql.types import (BinaryType, DateType, IntegerType, LongType, Stri
                                StructField, StructType, TimestampType)
 
 # Parents and their leaves, in payload order. ``None`` marks leaves at the root.
-LAYOUT: list[tuple[str | None, list[str]]] = [
+Layout = list[tuple[str | None, list[str]]]
+LAYOUT: Layout = [
     ("venue", ["venue_name", "lon", "lat", "venue_id"]),
     (None, ["visibility", "response", "guests"]),
     ("member", ["member_id", "photo", "member_name"]),
@@ -31,9 +32,19 @@ def _strings(names: list[str]) -> list[StructField]:
     return [StructField(n, StringType(), True) for n in names]
 
 
-def rsvp_schema() -> StructType:
+def leaf_names(layout: Layout) -> list[str]:
+    return [leaf for _, leaves in layout for leaf in leaves]
+
+
+def extended(**new: str | None) -> Layout:
+    """The layout with further leaves, each given with its parent (``None`` for the root)."""
+    grown = [(parent, leaves + [leaf for leaf, owner in new.items() if parent and owner == parent]) for parent, leaves in LAYOUT]
+    return grown + [(None, [leaf for leaf, owner in new.items() if owner is None])]
+
+
+def rsvp_schema(layout: Layout = LAYOUT) -> StructType:
     fields: list[StructField] = []
-    for parent, leaves in LAYOUT:
+    for parent, leaves in layout:
         if parent:
             fields.append(StructField(parent, StructType(_strings(leaves)), True))
         else:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replylake import fs
 from replylake.functions.payload import flatten_payloads, message_day, utf8_text
-from replylake.functions.schema import LEAF_COLUMNS
+from replylake.functions.schema import LAYOUT, LEAF_COLUMNS, Layout, leaf_names
 from replylake.functions.validate import with_rejection_reason
 from replylake.operators.aggregates import daily_summary, group_responses, venues_by_city, venues_by_country
-from replylake.operators.partitioning import spread_rows
+from replylake.operators.partitioning import spread_rows, where_computed
 from replylake.plans.maintenance import compact_day
 from replylake.sources import lake
 from replylake.sources.topic import handover_offsets, publish_frame, to_raw
@@ -78,9 +78,9 @@ def backfill_raw(spark: SparkSession, envelopes: DataFrame, raw_root: str, start
     return offsets
 
 
-def _processed(raw: DataFrame) -> DataFrame:
+def _processed(raw: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """Raw rows as the daily jobs store them in the processed table."""
-    return flatten_payloads(spread_rows(raw), "value", keep=("date",)).withColumn("batch", F.lit("daily"))
+    return flatten_payloads(spread_rows(raw), "value", keep=("date",), layout=layout).withColumn("batch", F.lit("daily"))
 
 
 def archive_checked(envelopes: DataFrame, raw_root: str, quarantine_root: str, batch: str) -> None:
@@ -106,15 +106,16 @@ def backfill_processed(spark: SparkSession, raw_root: str, processed_root: str,
 
 
 def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt.date | str | None = None,
-                as_of: dt.date | str | None = None, files: int | None = None, compact: bool = True) -> str:
-    """Daily job: compact the raw day, then parse it into ``processed/date=D``.
+                as_of: dt.date | str | None = None, files: int | None = None, compact: bool = True,
+                layout: Layout = LAYOUT) -> str:
+    """Daily job: compact the raw day, then parse it into ``processed/date=D`` with the ``layout``'s leaves.
     The day defaults to the day before ``as_of`` (today). A missing day raises
     :class:`~replylake.sources.lake.DayNotFound` before anything is written."""
     d = lake.day_text(day) if day else lake.previous_day(as_of).isoformat()
     if compact:
         compact_day(spark, raw_root, d, files=files)
     raw = lake.read_day(spark, raw_root, d, raw=True)
-    lake.replace_days(_processed(raw), processed_root, [d])
+    lake.replace_days(_processed(raw, layout), processed_root, [d])
     return d
 
 
@@ -171,6 +172,38 @@ class CountsDiffer(RuntimeError):
     """Two stages of a run hold different numbers of rows."""
 
 
+def extend_layout(messages: DataFrame, processed_root: str, layout: Layout) -> list[str]:
+    """Add leaves that appeared later to the processed table. Of the days that ``messages`` (``value``, ``date``)
+    hold, those with a value in a new leaf are parsed anew with the extended ``layout`` and
+    replaced; the files of all others stay as they are. Returns the days replaced.
+
+    If a day to replace has more or fewer rows in the table than messages, nothing is replaced and
+    :class:`CountsDiffer` is raised. Read the table with :func:`read_processed`.
+    """
+    spark = messages.sparkSession
+    new = [leaf for leaf in leaf_names(layout) if leaf not in LEAF_COLUMNS]
+    parsed = _processed(messages, layout)
+    carried = where_computed(parsed, F.coalesce(*new).isNotNull()).select("date").distinct().orderBy("date")
+    days = [x["date"] for x in carried.collect()]
+    if not days:
+        return []
+
+    def counts(df: DataFrame) -> dict:
+        return dict(tuple(x) for x in df.where(F.col("date").isin(days)).groupBy("date").count().collect())
+
+    held, given = counts(lake.read_table(spark, processed_root)), counts(messages)
+    if held != given:
+        raise CountsDiffer(f"processed rows {held}, messages {given}")
+    lake.replace_days(_processed(messages.where(F.col("date").isin(days)), layout), processed_root, [])
+    return [d.isoformat() for d in days]
+
+
+def read_processed(spark: SparkSession, processed_root: str, layout: Layout = LAYOUT) -> DataFrame:
+    """The processed table with the leaves of ``layout``, which are NULL on days written without them."""
+    columns = ", ".join(f"{leaf} STRING" for leaf in leaf_names(layout))
+    return spark.read.schema(f"{columns}, date DATE, batch STRING").parquet(processed_root).drop("batch")
+
+
 PUBLISHED = "_published"
 
 
