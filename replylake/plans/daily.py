@@ -115,7 +115,8 @@ def process_day(spark: SparkSession, raw_root: str, processed_root: str, day: dt
     if compact:
         compact_day(spark, raw_root, d, files=files)
     raw = lake.read_day(spark, raw_root, d, raw=True)
-    lake.replace_days(_processed(raw, layout), processed_root, [d])
+    rows = _processed(raw) if layout == LAYOUT else _processed(raw, layout)
+    lake.replace_days(rows, processed_root, [d])
     return d
 
 
