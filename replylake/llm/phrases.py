@@ -252,7 +252,8 @@ def frequent_ngrams(docs: DataFrame, least: int = LEAST, longest: int = LONGEST,
         found = texts.mapInArrow(_count(size, mask, shorter), "key long, n long, sum long").groupBy("key").agg(
             F.sum("n").alias("a"), F.pmod(F.sum("sum"), F.lit(MODULUS)).alias("sum"))
         found = stored(found.where(F.col("a") >= least).withColumn("size", F.lit(size)), "frequent")
-        shorter = _bitmap(found)
+        if size < longest:
+            shorter = _bitmap(found)
         frequent = found if frequent is None else frequent.unionByName(found)
 
     def places(wanted: DataFrame, offered: int) -> DataFrame:

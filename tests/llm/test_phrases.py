@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from replylake.llm import queries
+from replylake.llm import phrases, queries
 from replylake.llm.phrases import collocations
 from tests.conftest import tables
 from tests.llm.cases import given, odd_texts
@@ -72,3 +72,19 @@ def test_odd_texts(spark, key_bits):
 def test_nothing_to_count(spark):
     assert collocations(table(spark, [])).count() == 0
     assert collocations(table(spark, [(None, None), ("en", " .")]), 1).count() == 0
+
+
+def test_the_longest_ngrams_narrow_down_nothing(spark, monkeypatch):
+    """No bitmap is built of them alone, since there are no longer ones to count."""
+    sizes, build = [], phrases._bitmap
+
+    def noted(keys):
+        if "size" in keys.columns:
+            sizes.append({x["size"] for x in keys.select("size").distinct().collect()})
+        return build(keys)
+
+    monkeypatch.setattr(phrases, "_bitmap", noted)
+    docs = spark.createDataFrame([("en", "a b")] * 3, "lang string, text string")
+    found = phrases.frequent_ngrams(docs, least=3, longest=2)
+    assert {(x["phrase"], x["a"]) for x in found.collect()} == {("a", 3), ("b", 3), ("a b", 3)}
+    assert {1} in sizes and {2} not in sizes
