@@ -1,14 +1,16 @@
 """Toxicity scores from gradient-boosted trees over dense features of a text.
 
 The features are rates, so that long and short texts compare: how densely insults and threats
-stand, how many of them address the reader, capitals, punctuation and disguised words. The
-trees learn from labelled texts; isotonic regression on texts that they have not seen turns
+stand, how many of them address the reader, capitals, punctuation and disguised words. No list
+holds the insults of every language, so words that stand almost only in texts labelled toxic
+are learned from the labels and counted too. The trees learn from labelled texts; isotonic regression on texts that they have not seen turns
 their output into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,24 +47,31 @@ READER = frozenset("""
 # Characters that stand for letters in disguised words.
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "l"})
 NEAR = 5
-FEATURES = ("insults", "threats", "at_reader", "hidden", "readers", "capitals", "shouted", "exclaimed", "punctuated", "disguised")
+FEATURES = ("insults", "threats", "at_reader", "hidden", "readers", "capitals", "shouted", "exclaimed", "punctuated", "disguised",
+            "learned")
 # Labelled texts to learn from; more of them no longer change the trees.
 SAMPLE = 50_000
+# A word is learned from so many different toxic texts at least, if its log-likelihood ratio against a
+# word that is spread evenly reaches the evidence. The strongest are kept.
+SUPPORT = 5
+EVIDENCE = 10.0
+LEARNED = 20_000
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>*_-…«»„“”¿¡"
 
 
-def _rates(text: str, insults: frozenset[str], threats: frozenset[str]) -> tuple[float, ...]:
+def _rates(text: str, insults: frozenset[str], threats: frozenset[str], learned: frozenset[str]) -> tuple[float, ...]:
     words = WORD.findall(text)
     if not words:
         return (0.0,) * len(FEATURES)
     found: list[int] = []
     readers: list[int] = []
-    n_insults = n_threats = hidden = disguised = shouted = 0
+    n_insults = n_threats = n_learned = hidden = disguised = shouted = 0
     for i, whole in enumerate(words):
         word = whole.strip(EDGES).lower()
         if word in READER:
             readers.append(i)
+        n_learned += word in learned
         if word.isalpha():
             shouted += len(word) > 2 and whole.isupper()
         elif any(map(str.isalpha, word)):
@@ -85,15 +94,15 @@ def _rates(text: str, insults: frozenset[str], threats: frozenset[str]) -> tuple
     n, size = len(words) / 100, len(text) / 100
     marks = sum(map(text.count, ".,;:!?"))
     return (n_insults / n, n_threats / n, near / n, hidden / n, len(readers) / n, sum(map(str.isupper, text)) / size,
-            shouted / n, text.count("!") / size, marks / size, disguised / n)
+            shouted / n, text.count("!") / size, marks / size, disguised / n, n_learned / n)
 
 
 def text_features(docs: DataFrame, carry: list[str], insults: frozenset[str] = INSULTS,
-                  threats: frozenset[str] = THREATS) -> DataFrame:
+                  threats: frozenset[str] = THREATS, learned: frozenset[str] = frozenset()) -> DataFrame:
     """The columns in ``carry`` as ``row`` and a double column for each of ``FEATURES``, from whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = [_rates(text.as_py() or "", insults, threats) for text in batch["text"]]
+            rates = [_rates(text.as_py() or "", insults, threats, learned) for text in batch["text"]]
             columns = [pa.array([x[i] for x in rates], pa.float64()) for i in range(len(FEATURES))]
             yield pa.RecordBatch.from_arrays([batch["row"], *columns], names=["row", *FEATURES])
 
@@ -102,6 +111,36 @@ def text_features(docs: DataFrame, carry: list[str], insults: frozenset[str] = I
     return rows.mapInArrow(run, f"row {kind}, " + ", ".join(f"{x} double" for x in FEATURES))
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word occurs, and in how many toxic ones."""
+    for batch in batches:
+        texts, toxic = Counter(), Counter()
+        for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
+            words = {x.strip(EDGES).lower() for x in set(WORD.findall(text.as_py()))}
+            texts.update(words)
+            if label:
+                toxic.update(words)
+        yield pa.RecordBatch.from_arrays([pa.array(texts.keys(), pa.string()), pa.array(texts.values(), pa.int64()),
+                                          pa.array([toxic[x] for x in texts], pa.int64())], names=["word", "texts", "toxic"])
+
+
+def learned_words(labelled: DataFrame) -> frozenset[str]:
+    """Words that stand far more often in toxic texts than in others, from rows with ``text`` and ``toxic``
+    (0 or 1). Copies of a text count once."""
+    labelled = stored(labelled.where("text IS NOT NULL").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    if share in (None, 0, 1):
+        return frozenset()
+    counts = labelled.mapInArrow(_word_counts, "word string, texts long, toxic long").groupBy("word").agg(
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    own, others = F.col("toxic"), F.col("texts") - F.col("toxic")
+    other_part = F.when(others > 0, others * F.log(others / F.col("texts") / (1 - share))).otherwise(0.0)
+    evidence = own * F.log(own / F.col("texts") / share) + other_part
+    telling = counts.where((own >= SUPPORT) & (own > share * F.col("texts")) & (own > others) & (F.col("word") != ""))
+    telling = telling.select("word", evidence.alias("evidence")).where(F.col("evidence") >= EVIDENCE)
+    return frozenset(x["word"] for x in telling.orderBy(F.desc("evidence"), "word").limit(LEARNED).collect())
+
+
 class ToxicityModel:
     """Trees and their calibration; scores 0 to 1."""
 
@@ -151,9 +190,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: fl
     but teach nothing, as do null labels; a repeated id counts once for each of its texts
     and labels.
     """
-    rated = text_features(docs, ["doc_id"]).select("row.doc_id", *FEATURES)
-    rated = stored(rated.withColumn("held_out", F.coalesce(held_out, F.lit(False))), "features")
+    held_out = F.coalesce(held_out, F.lit(False))
     taught = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
+    chosen = taught.where(~held_out).orderBy(F.xxhash64("doc_id")).limit(sample)
+    learned = learned_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rated = text_features(docs, ["doc_id"], learned=learned).select("row.doc_id", *FEATURES)
+    rated = stored(rated.withColumn("held_out", held_out), "features")
     taught = rated.where(~F.col("held_out")).join(taught, "doc_id").select(
         *FEATURES, "toxic", F.xxhash64("doc_id").alias("order"))
     scored = fit(taught, sample).score(rated)

@@ -24,6 +24,17 @@ def test_held_out_labels(spark):
     assert sum(caught) > 0.95 * len(caught) > 50 and sum(alarms) < 0.01 * len(alarms)
 
 
+def test_unlisted_insults(spark):
+    """Insults that no list holds are learned from the labels. The words are made up for the test."""
+    insults = ["grumbolt", "snarvik", "plodwump", "zerquat"]
+    assert not INSULTS & set(insults)
+    texts = [f"The {insults[i % 4]} of house {i}, a {insults[i // 4 % 4]}, went home." if i % 5 == 0 else
+             f"The owner of house {i}, a gardener, went home." for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    found = toxicity(documents(spark, texts), labels, F.col("doc_id") % 3 == 1).where("held_out").collect()
+    assert len(found) == 133 and all(x["predicted"] == (x["doc_id"] % 5 == 0) for x in found)
+
+
 def test_features(spark):
     texts = ["YOU are an IDIOT, a m0ron!", None, "", "  ", "A quiet text about gardens."]
     found = rows(text_features(documents(spark, texts), ["doc_id"]).select("row.doc_id", *FEATURES))
