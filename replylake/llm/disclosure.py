@@ -105,6 +105,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["entities", "near"])
 
 
+def _passing(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of the hashes that pass the filter ``wanted``."""
+    group = (hashes >> np.uint64(6)) & np.uint64(FILTER - 1)
+    return np.flatnonzero(wanted[group] >> (hashes & np.uint64(63)) & np.uint64(1))
+
+
 def _scan(wanted: np.ndarray):
     """The rows with the identifiers found in their texts, and all words that pass the filter
     ``wanted``; those outside identifiers are ``free``."""
@@ -118,8 +124,7 @@ def _scan(wanted: np.ndarray):
                 texts = [x or "" for x in part["text"].to_pylist()]
                 found = [identifiers(x) for x in texts]
                 words = hasher(part["text"])
-                group = (words.hashes >> np.uint64(6)) & np.uint64(FILTER - 1)
-                hit = np.flatnonzero(wanted[group] >> (words.hashes & np.uint64(63)) & np.uint64(1))
+                hit = _passing(words.hashes, wanted)
                 data, at = text_bytes(part["text"])
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
                 row = np.searchsorted(words.first, hit, "right") - 1
@@ -144,19 +149,23 @@ def _scan(wanted: np.ndarray):
     return run
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a slice each word occurs, by its hash."""
-    hasher = WordHasher(SEPARATORS, lower_ascii=True)
-    for batch in batches:
-        for begin, stop in slices(batch["text"]):
-            words = hasher(batch["text"].slice(begin, stop - begin))
-            row = np.repeat(np.arange(stop - begin, dtype=np.uint64), np.diff(words.first))
-            order = np.lexsort((row, words.hashes))
-            value, row = words.hashes[order], row[order]
-            new = np.ones(len(value), bool)
-            new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
-            term, count = np.unique(value[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count)], names=["hash", "n"])
+def _term_counts(wanted: np.ndarray):
+    """In how many texts of a slice each word occurs that passes the filter ``wanted``, by its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SEPARATORS, lower_ascii=True)
+        for batch in batches:
+            for begin, stop in slices(batch["text"]):
+                words = hasher(batch["text"].slice(begin, stop - begin))
+                hit = _passing(words.hashes, wanted)
+                value, row = words.hashes[hit], np.searchsorted(words.first, hit, "right") - 1
+                order = np.lexsort((row, value))
+                value, row = value[order], row[order]
+                new = np.ones(len(value), bool)
+                new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+                term, count = np.unique(value[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count)], names=["hash", "n"])
+
+    return run
 
 
 def _term_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +188,10 @@ def possible_terms(docs: DataFrame, near: DataFrame, n_docs: int, support: int,
     entities = near.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     places = near.select(F.inline("near")).select("entity", "term", "around").distinct()
     pairs = places.groupBy("entity", "term").count().where(F.col("count") >= support).select("entity", "term")
-    counts = docs.select("text").mapInArrow(_term_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n_term"))
-    pairs = pairs.mapInArrow(_term_hashes, "entity string, term string, hash long").drop("term")
+    pairs = stored(pairs.mapInArrow(_term_hashes, "entity string, term string, hash long").drop("term"), "pairs")
+    # Of all words, only those near an entity are counted.
+    counts = docs.select("text").mapInArrow(_term_counts(_filter(pairs)), "hash long, n long")
+    counts = counts.groupBy("hash").agg(F.sum("n").alias("n_term"))
     return pairs.join(counts, "hash").join(entities, "entity").where(_disclosed(F.col("n_entity"), n_docs) >= disclosure)
 
 

@@ -92,3 +92,12 @@ def test_copies_hide_no_revealing_terms(spark):
     texts = 10 * (people + [f"word{i} wrote about thing{i} from here, {far}" for i in range(100)])
     got = {r["doc_id"]: r["text"] for r in disclosure.sanitise(documents(spark, texts)).collect()}
     assert all(got[i] == x.replace("Zaphod", "[...]").replace("z@x.org", "[email]") for i, x in enumerate(texts))
+
+
+def test_only_words_near_identifiers_are_counted(spark):
+    """Other words of the corpus would be most of what is shuffled."""
+    term = spark.createDataFrame([("Zaphod",)], "term string").mapInArrow(disclosure._term_hashes, "term string, hash long")
+    texts = ["Zaphod and zaphod wrote", "about this and that", None, "to ZAPHOD"]
+    wanted = disclosure._filter(term)
+    counted = documents(spark, texts).select("text").mapInArrow(disclosure._term_counts(wanted), "hash long, n long")
+    assert counted.groupBy("hash").sum("n").collect() == [(term.first()["hash"], 2)]
